@@ -231,7 +231,7 @@ def _sql_channels() -> str:
 
 # DuckDB statement of the standardised samples (one row per record and minute
 # within the 72 h horizon), used to check the Spark plan.
-STANDARDIZE_VITALS_SQL = f"""
+_STANDARD_SAMPLES_SQL = f"""
 SELECT record_id, minutes, subject_id, record_name, {", ".join(STANDARD_COLUMNS)}
 FROM (
   SELECT s.record_id, s.sample_idx AS minutes, h.subject_id, h.record_name,
@@ -243,6 +243,8 @@ FROM (
 ) WHERE rn = 1
 """
 
+STANDARDIZE_VITALS_SQL = f"SELECT record_id, minutes, subject_id, {', '.join(STANDARD_COLUMNS)} FROM ({_STANDARD_SAMPLES_SQL})"
+
 # DuckDB statement of the latest support label per subject.
 CURRENT_SUPPORT_LABELS_SQL = """
 SELECT subject_id, support_type, labels, last_recorded_at FROM (
@@ -258,7 +260,7 @@ SELECT subject_id, support_type, labels, last_recorded_at FROM (
 
 # DuckDB statement of the saved vitals table.
 BUILD_VITALS_SQL = f"""
-WITH std AS ({STANDARDIZE_VITALS_SQL}),
+WITH std AS ({_STANDARD_SAMPLES_SQL}),
 cls AS (
   SELECT i.subject_id,
     CASE WHEN i.inv THEN '{INVASIVE}' ELSE coalesce(l.support_type, '{NON_INVASIVE}') END AS ventilation_type
