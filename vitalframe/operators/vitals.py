@@ -168,14 +168,17 @@ def build_vitals(
     block_rows: int = 8192,
 ) -> DataFrame:
     """The saved vitals table: one row per (record_id, minutes) within the horizon."""
-    dedup = dedupe_samples(standardize_samples(samples, records, t))
-
-    # Per-record summary, computed in the record_id partitioning: row count and
-    # whether a ventilator channel carries a reading.
-    per_record = dedup.groupBy("record_id", "subject_id", "record_name").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.max(F.col("peep").isNotNull() | F.col("tidal_volume").isNotNull()).alias("_invasive"),
-    )
+    std = standardize_samples(samples, records, t)
+    dedup = dedupe_samples(std)
+
+    # Per-record summary from a narrow pass: distinct minutes and whether a
+    # ventilator channel carries a reading. Only (record_id, minutes, flag) is
+    # shuffled here, pre-reduced per task; the wide sample rows are shuffled once.
+    vent = F.col("peep").isNotNull() | F.col("tidal_volume").isNotNull()
+    per_minute = std.groupBy("record_id", "minutes").agg(F.max(vent).alias("_vent"))
+    per_record = per_minute.groupBy("record_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.max("_vent").alias("_invasive")
+    ).join(records.select("record_id", "subject_id", "record_name"), "record_id")
     by_subject = Window.partitionBy("subject_id")
     earlier = by_subject.orderBy("record_name").rowsBetween(Window.unboundedPreceding, -1)
     per_record = per_record.select(
