@@ -125,3 +125,47 @@ def below_target_recorded(fact: DataFrame, dim_pat: DataFrame, t: Thresholds = D
     return per_key.join(names, "patient_key", "left").select(
         "patient_key", "subject_id", "rows", "below_target", "below_or_missing"
     )
+
+
+def _with_star(body: str) -> str:
+    from .star import DIM_PATIENT_SQL, STAR_JOIN_SQL
+
+    return f"WITH star AS ({STAR_JOIN_SQL}), dp AS ({DIM_PATIENT_SQL}) {body}"
+
+
+_FACT_MEASURES_SQL = """avg(spo2) AS avg_spo2,
+  CASE WHEN count(*) > 0 THEN count_if(hypoxemia = 1) * 100.0 / count(*) END AS hypoxemia_pct,
+  count(DISTINCT patient_key) AS patient_count,
+  count_if(coalesce(spo2, 0) < 92) AS below_target,
+  CASE WHEN count(*) > 0 THEN count_if(tachypnea = 1) * 100.0 / count(*) END AS tachypnea_pct,
+  avg(heart_rate) AS avg_heart_rate"""
+
+# DuckDB statements of the BI measures.
+BI_MEASURES_SQL = _with_star(f"""
+, f AS (SELECT {_FACT_MEASURES_SQL} FROM star),
+p AS (SELECT sum(monitoring_hours) AS monitoring_hours, count(DISTINCT patient_key) FILTER (WHERE risk_category = 'High') AS high_risk_count FROM dp)
+SELECT avg_spo2, hypoxemia_pct, patient_count, monitoring_hours, below_target, tachypnea_pct, avg_heart_rate, high_risk_count FROM f, p""")
+
+BI_MEASURES_BY_SLICE_SQL = _with_star(f"""
+, f AS (SELECT ventilation_type, shift, is_valid_for_analysis, {_FACT_MEASURES_SQL}
+        FROM star WHERE subject_id IS NOT NULL AND shift IS NOT NULL GROUP BY 1, 2, 3),
+p AS (SELECT ventilation_type, sum(monitoring_hours) AS monitoring_hours,
+        count(DISTINCT patient_key) FILTER (WHERE risk_category = 'High') AS high_risk_count FROM dp GROUP BY 1)
+SELECT f.ventilation_type, shift, is_valid_for_analysis, avg_spo2, hypoxemia_pct, patient_count, p.monitoring_hours,
+  below_target, tachypnea_pct, avg_heart_rate, coalesce(p.high_risk_count, 0) AS high_risk_count
+FROM f LEFT JOIN p ON f.ventilation_type IS NOT DISTINCT FROM p.ventilation_type""")
+
+_SLICE_MEASURES_SQL = """count(*) AS rows, count(DISTINCT patient_key) AS patients, avg(spo2) AS avg_spo2,
+  avg(heart_rate) AS avg_heart_rate, count_if(hypoxemia = 1) * 100.0 / count(*) AS hypoxemia_pct,
+  count_if(tachypnea = 1) * 100.0 / count(*) AS tachypnea_pct"""
+
+TEMPORAL_BREAKDOWN_SQL = _with_star(f"""
+, r AS (SELECT * FROM star WHERE shift IS NOT NULL)
+SELECT 'shift' AS dimension, shift AS slice, {_SLICE_MEASURES_SQL} FROM r GROUP BY shift
+UNION ALL SELECT 'day_of_stay', CAST(day_of_stay AS VARCHAR), {_SLICE_MEASURES_SQL} FROM r GROUP BY day_of_stay
+UNION ALL SELECT 'period', period, {_SLICE_MEASURES_SQL} FROM r GROUP BY period""")
+
+BELOW_TARGET_RECORDED_SQL = _with_star("""
+SELECT patient_key, max(subject_id) AS subject_id, count(*) AS rows, count_if(spo2 < 92) AS below_target,
+  count_if(coalesce(spo2, 0) < 92) AS below_or_missing
+FROM star WHERE patient_key IS NOT NULL GROUP BY patient_key""")

@@ -243,3 +243,69 @@ def integrity_checks(samples: DataFrame, records: DataFrame, t: Thresholds = DEF
         .select(_rows_of([F.struct(F.lit(n).alias("check_name"), F.col(n).cast("bigint").alias("violations")) for n in names]))
         .select("r.*")
     )
+
+
+def _with_vitals(body: str) -> str:
+    from .vitals import BUILD_VITALS_SQL
+
+    return f"WITH vitals AS ({BUILD_VITALS_SQL}) {body}"
+
+
+# DuckDB statements of the quality gates and reports.
+GATE_ETL_SQL = _with_vitals("""
+SELECT count(*) AS rows, count(DISTINCT subject_id) AS patients, CASE WHEN count(*) = 0 THEN 'FAIL' ELSE 'PASS' END AS status
+FROM vitals""")
+
+GATE_COMPLETENESS_SQL = _with_vitals("""
+, g AS (
+  SELECT 'spo2' AS variable, count(*) AS total, count(spo2) AS non_null FROM vitals
+  UNION ALL SELECT 'respiratory_rate', count(*), count(respiratory_rate) FROM vitals
+  UNION ALL SELECT 'heart_rate', count(*), count(heart_rate) FROM vitals)
+SELECT variable, total, non_null, CASE WHEN total > 0 THEN non_null * 100.0 / total END AS pct,
+  coalesce(CASE WHEN total > 0 THEN non_null * 100.0 / total END < 95, false) AS issue
+FROM g""")
+
+GATE_RANGE_SQL = _with_vitals("""
+SELECT count(spo2) AS non_null, count_if(spo2 < 70 OR spo2 > 100) AS out_of_range,
+  CASE WHEN count(spo2) > 0 THEN count_if(spo2 < 70 OR spo2 > 100) * 100.0 / count(spo2) END AS pct,
+  coalesce(CASE WHEN count(spo2) > 0 THEN count_if(spo2 < 70 OR spo2 > 100) * 100.0 / count(spo2) END > 5, false) AS issue
+FROM vitals""")
+
+GATE_DUPLICATES_SQL = _with_vitals("""
+, k AS (SELECT subject_id, hours, minutes, count(*) AS n FROM vitals GROUP BY ALL)
+SELECT CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) AS duplicate_rows,
+  coalesce(sum(n) FILTER (WHERE n > 1), 0) > 0 AS issue FROM k""")
+
+COMPLETENESS_REPORT_SQL = _with_vitals("""
+, g AS (
+  SELECT 1 AS o, 'Spo2' AS variable, count(*) AS total, count(spo2) AS complete FROM vitals
+  UNION ALL SELECT 2, 'Respiratory Rate', count(*), count(respiratory_rate) FROM vitals
+  UNION ALL SELECT 3, 'Heart Rate', count(*), count(heart_rate) FROM vitals)
+SELECT variable, total, complete, total - complete AS missing,
+  CASE WHEN total > 0 THEN complete * 100.0 / total END AS pct,
+  CASE WHEN complete * 100.0 / total >= 95 THEN 'green' WHEN complete * 100.0 / total >= 90 THEN 'orange' ELSE 'red' END AS band
+FROM g""")
+
+QUALITY_DISTRIBUTION_SQL = _with_vitals("""
+, f AS (SELECT CASE WHEN respiratory_rate > 45 THEN 'Suspicious' WHEN spo2 < 70 OR spo2 > 100 THEN 'Out_of_range'
+                    ELSE 'Valid' END AS quality_flag FROM vitals),
+c AS (SELECT * FROM (VALUES ('Valid'), ('Out_of_range'), ('Suspicious')) t(quality_flag))
+SELECT c.quality_flag, CAST(count(f.quality_flag) AS BIGINT) AS rows,
+  CASE WHEN (SELECT count(*) FROM f) > 0 THEN count(f.quality_flag) * 100.0 / (SELECT count(*) FROM f) END AS pct
+FROM c LEFT JOIN f USING (quality_flag) GROUP BY c.quality_flag""")
+
+ZSCORE_OUTLIERS_SQL = _with_vitals("""
+, p AS (SELECT * FROM vitals WHERE spo2 > 0), m AS (SELECT avg(spo2) AS mu, stddev_pop(spo2) AS sd FROM p)
+SELECT record_id, minutes, subject_id, spo2, (spo2 - mu) / sd AS z FROM p, m WHERE sd > 0 AND abs((spo2 - mu) / sd) > 3""")
+
+INTEGRITY_CHECKS_SQL = """
+WITH j AS (SELECT s.*, r.subject_id AS hdr_subject, len(r.channel_names) AS n_channels, r.record_id IS NOT NULL AS has_header
+           FROM numerics_samples s LEFT JOIN numerics_records r USING (record_id)),
+ps AS (SELECT record_id, sample_idx, count(*) AS n FROM numerics_samples GROUP BY ALL)
+SELECT 'unknown_record' AS check_name, count_if(NOT has_header) AS violations FROM j
+UNION ALL SELECT 'subject_mismatch', count_if(has_header AND (subject_id IS NULL OR subject_id <> hdr_subject)) FROM j
+UNION ALL SELECT 'replayed_rows', CAST(coalesce(sum(n - 1), 0) AS BIGINT) FROM ps
+UNION ALL SELECT 'short_values', count_if(has_header AND len(sample_values) < n_channels) FROM j
+UNION ALL SELECT 'missing_readings', CAST(coalesce(sum(len(list_filter(sample_values, lambda x: x IS NULL OR isnan(x)))), 0) AS BIGINT) FROM j
+UNION ALL SELECT 'silent_records', count(*) FROM numerics_records r WHERE NOT EXISTS (SELECT 1 FROM numerics_samples s WHERE s.record_id = r.record_id)
+UNION ALL SELECT 'beyond_horizon', count_if(sample_idx > 4320) FROM ps"""

@@ -318,3 +318,113 @@ def first_vitals_rows(vitals: DataFrame, n: int = 10000) -> DataFrame:
 
 def dim_patient_risk(rate: Column, t: Thresholds = DEFAULT) -> Column:
     return risk_category(rate, t)
+
+
+def _with_vitals(body: str) -> str:
+    from .vitals import BUILD_VITALS_SQL
+
+    return f"WITH vitals AS ({BUILD_VITALS_SQL}) {body}"
+
+
+def _with_view(body: str) -> str:
+    from ..sources.registry import LATEST_SUBJECT_ATTRIBUTES_SQL
+    from .summary import PATIENT_SUMMARY_BODY_SQL
+    from .vitals import BUILD_VITALS_SQL
+
+    return f"""WITH vitals AS ({BUILD_VITALS_SQL}), summary AS ({PATIENT_SUMMARY_BODY_SQL}),
+attrs AS ({LATEST_SUBJECT_ATTRIBUTES_SQL}),
+j AS (SELECT s.*, a.age, a.gender, a.outcome FROM summary s LEFT JOIN attrs a USING (subject_id)),
+med AS (SELECT quantile_cont(hypoxemia_rate, 0.5) AS m FROM j),
+view AS (SELECT j.*, j.monitoring_hours / 24 AS icu_los, coalesce(j.hypoxemia_rate > med.m, false) AS high_risk FROM j, med)
+{body}"""
+
+
+# DuckDB statements of the dashboard reports.
+PATIENT_VIEW_SQL = _with_view("SELECT * FROM view")
+
+ABOVE_MEDIAN_RISK_SQL = _with_view(
+    "SELECT subject_id, hypoxemia_rate, (SELECT m FROM med) AS cohort_median, high_risk FROM view"
+)
+
+COHORT_OVERVIEW_SQL = _with_view("""
+SELECT count(*) AS patients, (SELECT count(*) FROM vitals) AS measurements,
+  avg(monitoring_hours) AS avg_monitoring_hours,
+  CASE WHEN count(*) > 0 THEN count_if(outcome = 'Died') * 100.0 / count(*) END AS mortality_pct,
+  CASE WHEN count(*) > 0 THEN (SELECT count(*) FROM vitals) / count(*) END AS measurements_per_patient
+FROM view""")
+
+COHORT_CHARACTERISTICS_SQL = _with_view("""
+SELECT count(*) AS patients, sum(monitoring_hours) AS total_hours, avg(age) AS age_mean, stddev_samp(age) AS age_std,
+  CASE WHEN count(*) > 0 THEN count_if(gender = 'M') * 100.0 / count(*) END AS male_pct,
+  avg(icu_los) AS los_mean, stddev_samp(icu_los) AS los_std,
+  CASE WHEN count(*) > 0 THEN count_if(outcome = 'Died') * 100.0 / count(*) END AS mortality_pct
+FROM view""")
+
+PATIENT_TABLE_SQL = _with_view("""
+SELECT subject_id, round_even(monitoring_hours, 2) AS monitoring_hours, round_even(spo2_mean, 2) AS spo2_mean,
+  round_even(spo2_std, 2) AS spo2_std, round_even(respiratory_rate_mean, 2) AS respiratory_rate_mean,
+  round_even(heart_rate_mean, 2) AS heart_rate_mean, round_even(hypoxemia_rate, 2) AS hypoxemia_rate, outcome
+FROM view""")
+
+PATIENT_SCATTER_SQL = _with_view("""
+SELECT subject_id, outcome, spo2_mean, spo2_std, monitoring_hours, respiratory_rate_mean, hypoxemia_rate
+FROM view WHERE spo2_mean IS NOT NULL""")
+
+HYPOXEMIA_BURDEN_SQL = _with_view("""
+SELECT avg(hypoxemia_rate) AS mean_hypoxemia_rate,
+  CASE WHEN avg(hypoxemia_rate) > 50 THEN 'dark red' WHEN avg(hypoxemia_rate) > 20 THEN 'orange' ELSE 'green' END AS band
+FROM summary""")
+
+VITAL_KPIS_SQL = _with_vitals("""
+SELECT avg(spo2) AS spo2_mean, avg(spo2) - 92 AS spo2_gap, avg(spo2) >= 92 AS at_target,
+  avg(respiratory_rate) AS rr_mean, avg(heart_rate) AS hr_mean,
+  CASE WHEN count(*) > 0 THEN count_if(hypoxemia = 1) * 100.0 / count(*) END AS hypoxemia_pct
+FROM vitals""")
+
+COHORT_HOURLY_TREND_SQL = _with_vitals("""
+SELECT CAST(round_even(hours, 0) AS INTEGER) AS hour, avg(spo2) AS spo2_mean, stddev_samp(spo2) AS spo2_std,
+  avg(respiratory_rate) AS rr_mean, stddev_samp(respiratory_rate) AS rr_std,
+  avg(heart_rate) AS hr_mean, stddev_samp(heart_rate) AS hr_std
+FROM vitals GROUP BY 1""")
+
+RANK_BY_SPO2_SQL = _with_view("""
+SELECT row_number() OVER (ORDER BY spo2_mean ASC NULLS LAST, subject_id) AS rank, subject_id, spo2_mean FROM summary""")
+
+HYPOXEMIA_LEADERBOARD_SQL = _with_view("""
+SELECT CAST(rank AS INTEGER) AS rank, subject_id, ventilation_type, hypoxemic_minutes, monitoring_hours, hypoxemia_rate FROM (
+  SELECT row_number() OVER (ORDER BY hypoxemia_sum DESC, subject_id) AS rank, subject_id, ventilation_type,
+    hypoxemia_sum AS hypoxemic_minutes, monitoring_hours, hypoxemia_rate FROM summary) WHERE rank <= 10""")
+
+HYPOXEMIA_EVENTS_SQL = _with_vitals("""
+SELECT subject_id, record_id, record_name, hours, minutes, spo2,
+  count(*) OVER (PARTITION BY subject_id) AS patient_events
+FROM vitals WHERE hypoxemia = 1""")
+
+PATIENT_TRAJECTORY_SQL = _with_vitals("""
+SELECT subject_id, row_number() OVER (PARTITION BY subject_id ORDER BY hours, record_name) AS seq,
+  record_name, hours, spo2, respiratory_rate, heart_rate
+FROM vitals WHERE subject_id IS NOT NULL""")
+
+PREVIEW_VITALS_SQL = _with_vitals("""
+SELECT CAST(row_number() OVER (ORDER BY subject_id, record_name, minutes) AS INTEGER) AS pos,
+  subject_id, hours, heart_rate, respiratory_rate, spo2, hypoxemia, tachypnea
+FROM vitals ORDER BY subject_id, record_name, minutes LIMIT 100""")
+
+_BOX_SERIES_SQL = """
+series AS (
+  SELECT 'spo2_mean' AS variable, 'all' AS grp, spo2_mean AS value FROM view
+  UNION ALL SELECT 'respiratory_rate_mean', 'all', respiratory_rate_mean FROM view
+  UNION ALL SELECT 'spo2_mean', outcome, spo2_mean FROM view WHERE outcome IN ('Survived', 'Died')
+  UNION ALL SELECT 'hypoxemia_rate', outcome, hypoxemia_rate FROM view WHERE outcome IN ('Survived', 'Died')),
+s AS (SELECT * FROM series WHERE value IS NOT NULL),
+q AS (SELECT variable, grp, count(*) AS n, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+        quantile_cont(value, 0.75) AS q3 FROM s GROUP BY 1, 2),
+w AS (SELECT q.*, min(value) FILTER (WHERE value >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+        max(value) FILTER (WHERE value <= q3 + 1.5 * (q3 - q1)) AS upper_whisker
+      FROM q JOIN s USING (variable, grp) GROUP BY ALL)
+"""
+
+BOX_STATS_SQL = _with_view(f""", {_BOX_SERIES_SQL.strip()}
+SELECT w.variable, w.grp, w.n, w.q1, w.median, w.q3, w.lower_whisker, w.upper_whisker,
+  count_if(s.value < w.lower_whisker OR s.value > w.upper_whisker) AS outliers
+FROM w JOIN s USING (variable, grp) GROUP BY ALL""").replace("\n, series AS", ", series AS")

@@ -125,3 +125,47 @@ def top_correlations(matrix: DataFrame, variables: tuple[str, ...] = CORRELATION
     top = m.orderBy(F.abs("r").desc_nulls_last(), "_i", "_j").limit(k)
     w = Window.orderBy(F.abs("r").desc_nulls_last(), "_i", "_j")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "var_x", "var_y", F.bround("r", 3).alias("r"))
+
+
+def _with_view(body: str) -> str:
+    from .reports import _with_view as with_view
+
+    return with_view(body)
+
+
+# DuckDB statements of the cohort statistics (the t-test p-value needs the incomplete beta function and has none).
+OUTCOME_COMPARISON_SQL = _with_view("""
+, g AS (SELECT count_if(outcome = 'Survived') AS n_survived, count_if(outcome = 'Died') AS n_died,
+        avg(spo2_mean) FILTER (WHERE outcome = 'Survived') AS mean_survived,
+        stddev_samp(spo2_mean) FILTER (WHERE outcome = 'Survived') AS std_survived,
+        avg(spo2_mean) FILTER (WHERE outcome = 'Died') AS mean_died,
+        stddev_samp(spo2_mean) FILTER (WHERE outcome = 'Died') AS std_died FROM view)
+SELECT *, mean_survived - mean_died AS mean_difference FROM g WHERE n_died > 0""")
+
+COHENS_D_SQL = _with_view("""
+, g AS (SELECT count_if(outcome = 'Survived') AS n1, count_if(outcome = 'Died') AS n2,
+        avg(spo2_mean) FILTER (WHERE outcome = 'Survived') AS m1, stddev_samp(spo2_mean) FILTER (WHERE outcome = 'Survived') AS s1,
+        avg(spo2_mean) FILTER (WHERE outcome = 'Died') AS m2, stddev_samp(spo2_mean) FILTER (WHERE outcome = 'Died') AS s2 FROM view),
+d AS (SELECT (m1 - m2) / nullif(sqrt(((n1 - 1) * s1 * s1 + (n2 - 1) * s2 * s2) / (n1 + n2 - 2)), 0) AS d FROM g WHERE n1 > 0 AND n2 > 0)
+SELECT d, CASE WHEN abs(d) < 0.5 THEN 'Small' WHEN abs(d) < 0.8 THEN 'Medium' WHEN d IS NOT NULL THEN 'Large' END AS magnitude FROM d""")
+
+_VARS = ", ".join(f"'{v}'" for v in CORRELATION_VARIABLES)
+_PAIRS = " UNION ALL ".join(
+    f"SELECT '{x}' AS var_x, '{y}' AS var_y, {i} AS i, {j} AS j, "
+    + (f"CASE WHEN count(*) >= 2 AND stddev_samp({x}) > 0 THEN 1.0 END" if x == y else
+       f"CASE WHEN count(*) >= 2 AND stddev_samp({x}) > 0 AND stddev_samp({y}) > 0 THEN covar_samp({x}, {y}) / (stddev_samp({x}) * stddev_samp({y})) END")
+    + " AS r FROM c"
+    for i, x in enumerate(CORRELATION_VARIABLES)
+    for j, y in enumerate(CORRELATION_VARIABLES)
+)
+
+CORRELATION_MATRIX_SQL = _with_view(f"""
+, c AS (SELECT * FROM view WHERE {" AND ".join(f"{v} IS NOT NULL" for v in CORRELATION_VARIABLES)}),
+m AS ({_PAIRS})
+SELECT var_x, var_y, r FROM m""")
+
+TOP_CORRELATIONS_SQL = _with_view(f"""
+, c AS (SELECT * FROM view WHERE {" AND ".join(f"{v} IS NOT NULL" for v in CORRELATION_VARIABLES)}),
+m AS ({_PAIRS})
+SELECT CAST(rank AS INTEGER) AS rank, var_x, var_y, round_even(r, 3) AS r FROM (
+  SELECT row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, i, j) AS rank, * FROM m WHERE i < j) WHERE rank <= 5""")

@@ -86,3 +86,20 @@ def merge_support_labels(spark: SparkSession, path: str, labels: DataFrame) -> D
 
     saved = upsert(spark, path, label_rows(labels), reduce_support_labels)
     return current_support_labels(saved)
+
+
+# DuckDB statement of the current attribute row per subject.
+LATEST_SUBJECT_ATTRIBUTES_SQL = f"""
+SELECT subject_id, age, gender, outcome, admitted_at, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY subject_id
+    ORDER BY updated_at DESC, outcome ASC NULLS LAST, gender ASC NULLS LAST, age ASC NULLS LAST, admitted_at) AS rn
+  FROM (
+    SELECT subject_id,
+      CASE WHEN age <= {DEFAULT.max_age} THEN age END AS age,
+      CASE WHEN upper(regexp_replace(gender, '^\\s+|\\s+$', '', 'g')) IN ('M', 'F')
+           THEN upper(regexp_replace(gender, '^\\s+|\\s+$', '', 'g')) END AS gender,
+      CASE lower(regexp_replace(outcome, '^\\s+|\\s+$', '', 'g')) WHEN 'survived' THEN 'Survived' WHEN 'died' THEN 'Died' END AS outcome,
+      admitted_at, updated_at
+    FROM subjects WHERE subject_id IS NOT NULL)
+) WHERE rn = 1
+"""
