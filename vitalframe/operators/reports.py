@@ -428,3 +428,9 @@ BOX_STATS_SQL = _with_view(f""", {_BOX_SERIES_SQL.strip()}
 SELECT w.variable, w.grp, w.n, w.q1, w.median, w.q3, w.lower_whisker, w.upper_whisker,
   count_if(s.value < w.lower_whisker OR s.value > w.upper_whisker) AS outliers
 FROM w JOIN s USING (variable, grp) GROUP BY ALL""").replace("\n, series AS", ", series AS")
+
+RANK_BY_HYPOXEMIA_SQL = _with_view("""
+SELECT row_number() OVER (ORDER BY hypoxemia_rate DESC NULLS LAST, subject_id) AS rank, subject_id, ventilation_type, hypoxemia_rate,
+  CASE WHEN hypoxemia_rate > -1 AND hypoxemia_rate <= 10 THEN 'Low' WHEN hypoxemia_rate > 10 AND hypoxemia_rate <= 30 THEN 'Moderate'
+       WHEN hypoxemia_rate > 30 AND hypoxemia_rate <= 100 THEN 'High' END AS risk_category
+FROM summary""")

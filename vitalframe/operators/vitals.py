@@ -279,3 +279,29 @@ SELECT std.subject_id, record_id, record_name, minutes / 60.0 AS hours, CAST(min
   cls.ventilation_type
 FROM std JOIN cls USING (subject_id)
 """
+
+# DuckDB statement of the per-sample respiratory flags.
+RESPIRATORY_FLAGS_SQL = f"""
+SELECT record_id, minutes, subject_id,
+  CAST(CASE WHEN spo2 < {DEFAULT.hypoxemia_below} THEN 1 ELSE 0 END AS INTEGER) AS hypoxemia,
+  CAST(CASE WHEN respiratory_rate > {DEFAULT.tachypnea_above} THEN 1 ELSE 0 END AS INTEGER) AS tachypnea,
+  CAST(CASE WHEN respiratory_rate < {DEFAULT.bradypnea_below} THEN 1 ELSE 0 END AS INTEGER) AS bradypnea
+FROM ({STANDARDIZE_VITALS_SQL})
+"""
+
+# DuckDB statement of the per-record rolling SpO2 variability.
+SPO2_VARIABILITY_PER_RECORD_SQL = f"""
+SELECT record_id, minutes,
+  stddev_samp(spo2) OVER (PARTITION BY record_id ORDER BY minutes
+                          ROWS BETWEEN {DEFAULT.rolling_rows - 1} PRECEDING AND CURRENT ROW) AS spo2_variability
+FROM ({STANDARDIZE_VITALS_SQL})
+"""
+
+# DuckDB statement of the support class per subject.
+CLASSIFY_VENTILATION_SQL = f"""
+SELECT i.subject_id, i.inv AS invasive_signal, l.support_type AS support_label,
+  CASE WHEN i.inv THEN '{INVASIVE}' ELSE coalesce(l.support_type, '{NON_INVASIVE}') END AS ventilation_type
+FROM (SELECT subject_id, bool_or(peep IS NOT NULL OR tidal_volume IS NOT NULL) AS inv
+      FROM ({STANDARDIZE_VITALS_SQL}) GROUP BY subject_id) i
+LEFT JOIN ({CURRENT_SUPPORT_LABELS_SQL}) l USING (subject_id)
+"""
