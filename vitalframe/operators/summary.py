@@ -138,3 +138,13 @@ a AS (SELECT subject_id, count(*) AS samples, CAST(coalesce(sum(hypoxemia), 0) A
 SELECT subject_id, samples, hypoxemic, hypoxemic * 100.0 / samples AS hypoxemia_pct,
   CASE WHEN hypoxemic * 100.0 / samples <= 10 THEN 'Low' WHEN hypoxemic * 100.0 / samples <= 30 THEN 'Moderate' ELSE 'High' END AS risk_category
 FROM a"""
+
+
+def _extract_summary_sql() -> str:
+    from ..sources.extract import LOAD_VITALS_EXTRACT_SQL
+
+    return f"WITH vitals AS (SELECT * FROM ({LOAD_VITALS_EXTRACT_SQL}) WHERE subject_id IS NOT NULL) {PATIENT_SUMMARY_BODY_SQL}"
+
+
+# DuckDB statement of the patient summary computed from a saved extract.
+EXTRACT_PATIENT_SUMMARY_SQL = _extract_summary_sql()
