@@ -22,8 +22,7 @@ def col(c: str | Column) -> Column:
 
 def nan_to_null(c: str | Column) -> Column:
     """Monitors report a missing reading as NaN; downstream SQL wants NULL."""
-    x = col(c)
-    return F.when(F.isnan(x), F.lit(None).cast("double")).otherwise(x)
+    return F.nanvl(col(c).cast("double"), F.lit(None).cast("double"))
 
 
 def flag(condition: Column) -> Column:

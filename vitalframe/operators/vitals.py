@@ -50,9 +50,8 @@ def header_channel_slots(records: DataFrame, t: Thresholds = DEFAULT) -> DataFra
 
 
 def _reading(slot: str) -> Column:
-    pos = F.col(slot)
-    value = F.when(pos > 0, F.get(F.col("sample_values"), (pos - 1).cast("int")))
-    return nan_to_null(value)
+    # get() is NULL for a position outside the list (absent label: 0 -> -1, or a short list).
+    return nan_to_null(F.get(F.col("sample_values"), (F.col(slot) - 1).cast("int")))
 
 
 def standardize_samples(samples: DataFrame, records: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
