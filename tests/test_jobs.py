@@ -77,3 +77,16 @@ def test_every_registered_style_job_runs_on_odd_tables(spark, odd):
     for n in names:
         pdf = getattr(jobs, n)(spark, odd).toPandas()
         assert isinstance(pdf, pd.DataFrame)
+
+
+def test_stream_over_several_batches_in_arrival_order(spark, sf001, tmp_path):
+    """Samples arrive as four files in received_at order: replays and late samples span micro-batches."""
+    src = str(tmp_path / "feed")
+    smp = T.samples(spark, sf001)
+    smp.repartitionByRange(4, "received_at").sortWithinPartitions("received_at").write.parquet(f"{src}/numerics_samples.parquet")
+    for name in ("numerics_records", "support_labels"):
+        T.read_table(spark, sf001, name).write.parquet(f"{src}/{name}.parquet")
+    got = feed.stream_vitals_ingest(spark, src).toPandas()
+    assert_frames_match(got, jobs.vitals_of(spark, sf001).toPandas())
+    hourly = feed.stream_hourly_vitals(spark, src).toPandas()
+    assert_frames_match(hourly, jobs.hourly_vitals(spark, sf001).toPandas())

@@ -5,9 +5,9 @@ checkpointed in the cluster's checkpoint folder). Each micro-batch is handled
 by `foreachBatch` with idempotent writes only, so a batch replayed after a
 restart changes nothing:
 
-1. the batch's rows are written to a sample store partitioned by batch id,
-   replacing that partition;
-2. the subject buckets the batch touches are rebuilt from the whole store with
+1. the batch's rows are written to a sample store partitioned by subject
+   bucket and batch id, replacing those partitions;
+2. the subject buckets the batch touches are rebuilt from their part of the store with
    the batch operators (replays absorbed, late samples placed in their own
    minute, the rolling variability and support class recomputed) and written
    with a dynamic partition overwrite of just those buckets.
@@ -31,7 +31,7 @@ from ..sources import tables as T
 from ..sources.store import path_exists
 
 SAMPLE_COLUMNS = ("record_id", "sample_idx", "subject_id", "sample_values", "received_at")
-BUCKETS = 16
+BUCKETS = 64
 
 
 def _tag(data_dir: str) -> str:
@@ -44,14 +44,22 @@ def _checkpoint_location(out: str) -> str:
 
 
 def sample_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    schema = spark.read.parquet(T.table_path(data_dir, "numerics_samples")).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", "numerics_samples.parquet")
-        .parquet(data_dir)
-        .select(*SAMPLE_COLUMNS)
-    )
+    """The sample table as a file stream: a folder of part files, or the single table file."""
+    path = T.table_path(data_dir, "numerics_samples")
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    if _is_dir(spark, path):
+        stream = reader.parquet(path)
+    else:
+        stream = reader.option("pathGlobFilter", "numerics_samples.parquet").parquet(data_dir)
+    return stream.select(*SAMPLE_COLUMNS)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
 def bucket_of(col: str, buckets: int = BUCKETS) -> F.Column:
@@ -74,18 +82,21 @@ class VitalsUpsert:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+        records = T.records(spark, self.data_dir).select("record_id", "subject_id").withColumn("_bucket", bucket_of("subject_id"))
+        # Samples without a header never reach the vitals; they are kept under bucket -1.
+        keyed = batch.join(records.select("record_id", "_bucket"), "record_id", "left").withColumn(
+            "_bucket", F.coalesce("_bucket", F.lit(-1))
+        )
+        keyed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(self.store)
-        records = T.records(spark, self.data_dir).withColumn("_bucket", bucket_of("subject_id"))
-        touched = batch.select("record_id").distinct().join(records.select("record_id", "_bucket"), "record_id")
-        buckets = [r["_bucket"] for r in touched.select("_bucket").distinct().collect()]
+        ).partitionBy("_bucket", "batch_id").parquet(self.store)
+        buckets = [r["_bucket"] for r in keyed.where(F.col("_bucket") >= 0).select("_bucket").distinct().collect()]
         if not buckets:
             return
-        stored = spark.read.parquet(self.store).drop("batch_id")
-        recs = records.where(F.col("_bucket").isin(buckets)).drop("_bucket")
-        labels = T.support_labels(spark, self.data_dir).withColumn("_bucket", bucket_of("subject_id"))
-        labels = labels.where(F.col("_bucket").isin(buckets)).drop("_bucket")
+        # Partition pruning: only the touched buckets' files are read back.
+        stored = spark.read.parquet(self.store).where(F.col("_bucket").isin(buckets)).drop("batch_id", "_bucket")
+        recs = T.records(spark, self.data_dir).where(bucket_of("subject_id").isin(buckets))
+        labels = T.support_labels(spark, self.data_dir).where(bucket_of("subject_id").isin(buckets))
         vit = V.build_vitals(stored, recs, labels, self.t).withColumn("_bucket", bucket_of("subject_id"))
         vit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(
             f"{self.out}/vitals"
