@@ -25,7 +25,7 @@ from ..sources import extract as X
 from ..sources import numerics_files as NF
 from ..sources import registry as REG
 from ..sources import tables as T
-from ..sources.store import write_table
+from ..sources.store import checkpoint_table, write_table
 from . import export as EXP
 
 
@@ -42,6 +42,16 @@ def vitals_of(spark: SparkSession, data_dir: str, t: Thresholds = DEFAULT) -> Da
     return V.build_vitals(T.samples(spark, data_dir), T.records(spark, data_dir), T.support_labels(spark, data_dir), t)
 
 
+def shared_vitals_of(spark: SparkSession, data_dir: str, t: Thresholds = DEFAULT) -> DataFrame:
+    """The vitals written once as a table in the checkpoint folder.
+
+    For jobs that run several actions over the same vitals (the star export
+    writes five tables); within one action Spark already reuses the shuffles
+    of repeated subplans.
+    """
+    return checkpoint_table(spark, vitals_of(spark, data_dir, t))
+
+
 def standardized_of(spark: SparkSession, data_dir: str, t: Thresholds = DEFAULT) -> DataFrame:
     return V.standardize_vitals(T.samples(spark, data_dir), T.records(spark, data_dir), t)
 
@@ -288,16 +298,15 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manifest of the star model, written as JSON beside the tables."""
-    s = star_of(spark, data_dir)
     out = _out(spark, "model_manifest", data_dir)
-    written = EXP.write_star(spark, s["vitals"], out)
+    written = EXP.write_star(spark, shared_vitals_of(spark, data_dir), out)
     return EXP.write_manifest(spark, written, out)
 
 
 def export_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the five star tables and the model manifest; one row per written table."""
     out = _out(spark, "export_star_schema", data_dir)
-    written = EXP.write_star(spark, vitals_of(spark, data_dir), out)
+    written = EXP.write_star(spark, shared_vitals_of(spark, data_dir), out)
     EXP.write_manifest(spark, written, out)
     return EXP.written_tables(written)
 
@@ -333,7 +342,9 @@ def above_median_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.cohort_overview(view_of(spark, data_dir), vitals_of(spark, data_dir))
+    vitals = vitals_of(spark, data_dir)
+    view = R.patient_view(SU.patient_summary(vitals), attributes_of(spark, data_dir))
+    return R.cohort_overview(view, vitals)
 
 
 def cohort_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _ensure_checkpoint_dir(spark: SparkSession) -> None:
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Use the cluster's spark.checkpoint.dir; where it is unset, a folder under the shared output root."""
     from ..session import output_root
 
@@ -23,6 +24,20 @@ def _ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{output_root(spark)}/_checkpoints")
 
 
+def checkpoint_table(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Cut lineage by writing `df` as a Parquet table in a new folder under the checkpoint folder.
+
+    Columnar and with statistics, so later joins still see its size; each call
+    takes a fresh folder, so nothing is overwritten or removed.
+    """
+    ensure_checkpoint_dir(spark)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
+    path = f"{root.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the table at `path` with the rows of `df`."""
     writer = df.write.mode("overwrite")
@@ -58,7 +73,7 @@ def upsert(
         combined = spark.read.parquet(path).unionByName(batch)
     else:
         combined = batch
-    _ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     merged = reduce_rows(combined).checkpoint(eager=True)
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
