@@ -68,15 +68,24 @@ def test_skip_etl_run_uses_extract(spark, sf0001):
     assert rep["overall"] == "SUCCESS"
 
 
-def test_every_registered_style_job_runs_on_odd_tables(spark, odd):
-    names = [
-        "patient_view", "cohort_overview", "cohort_characteristics", "box_stats", "approx_box_stats", "histogram_bins",
-        "t_test", "cohens_d", "top_correlations", "validation_summary", "integrity_checks", "bi_measures_by_slice",
-        "temporal_breakdown", "patient_trajectory", "hypoxemia_events", "ingest_rejects", "record_catalog",
-    ]
-    for n in names:
-        pdf = getattr(jobs, n)(spark, odd).toPandas()
-        assert isinstance(pdf, pd.DataFrame)
+def _public_jobs():
+    import inspect
+
+    skip = {"vitals_of", "standardized_of", "summary_of", "attributes_of", "view_of", "star_of", "star_join_of",
+            "loaded_extract_of", "shared_vitals_of"}
+    out = []
+    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
+        if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in skip:
+            out.append((name, fn))
+    return out + [(n, getattr(feed, n)) for n in ("stream_vitals_ingest", "stream_hourly_vitals", "stream_feed_latency")]
+
+
+def test_every_job_runs_on_odd_tables(spark, odd):
+    jobs_found = _public_jobs()
+    assert len(jobs_found) >= 70
+    for name, fn in jobs_found:
+        pdf = fn(spark, odd).toPandas()
+        assert isinstance(pdf, pd.DataFrame), name
 
 
 def test_stream_over_several_batches_in_arrival_order(spark, sf001, tmp_path):
