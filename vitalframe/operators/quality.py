@@ -309,3 +309,24 @@ UNION ALL SELECT 'short_values', count_if(has_header AND len(sample_values) < n_
 UNION ALL SELECT 'missing_readings', CAST(coalesce(sum(len(list_filter(sample_values, lambda x: x IS NULL OR isnan(x)))), 0) AS BIGINT) FROM j
 UNION ALL SELECT 'silent_records', count(*) FROM numerics_records r WHERE NOT EXISTS (SELECT 1 FROM numerics_samples s WHERE s.record_id = r.record_id)
 UNION ALL SELECT 'beyond_horizon', count_if(sample_idx > 4320) FROM ps"""
+
+
+def _validation_summary_sql() -> str:
+    from ..sources.extract import LOAD_VITALS_EXTRACT_SQL
+
+    return f"""WITH e AS ({LOAD_VITALS_EXTRACT_SQL}),
+p AS (SELECT *, last_value(hours IGNORE NULLS) OVER (PARTITION BY subject_id, record_name ORDER BY minutes
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_hours FROM e),
+k AS (SELECT subject_id, hours, minutes, count(*) AS n FROM e GROUP BY ALL),
+c AS (
+  SELECT 1 AS o, 'SpO2 range' AS check_name, count_if(spo2 < 70 OR spo2 > 100) AS violations FROM e
+  UNION ALL SELECT 2, 'RR range', count_if(respiratory_rate < 5 OR respiratory_rate > 50) FROM e
+  UNION ALL SELECT 3, 'HR range', count_if(heart_rate < 30 OR heart_rate > 200) FROM e
+  UNION ALL SELECT 4, 'Temporal consistency', count_if(hours < prev_hours) FROM p
+  UNION ALL SELECT 5, 'Duplicates', CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) FROM k
+  UNION ALL SELECT 6, 'Format', CAST(coalesce(sum(format_errors), 0) AS BIGINT) FROM e)
+SELECT check_name, CAST(violations AS BIGINT) AS violations, CASE WHEN violations = 0 THEN 'Passed' ELSE 'Failed' END AS status FROM c"""
+
+
+# DuckDB statement of the six validation checks over the loaded extract.
+VALIDATION_SUMMARY_SQL = _validation_summary_sql()

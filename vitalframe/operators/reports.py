@@ -434,3 +434,22 @@ SELECT row_number() OVER (ORDER BY hypoxemia_rate DESC NULLS LAST, subject_id) A
   CASE WHEN hypoxemia_rate > -1 AND hypoxemia_rate <= 10 THEN 'Low' WHEN hypoxemia_rate > 10 AND hypoxemia_rate <= 30 THEN 'Moderate'
        WHEN hypoxemia_rate > 30 AND hypoxemia_rate <= 100 THEN 'High' END AS risk_category
 FROM summary""")
+
+CSV_EXTRACT_SQL = _with_vitals("SELECT * FROM vitals ORDER BY subject_id, record_name, minutes LIMIT 10000")
+
+
+def _histogram_sql(source: str, column: str, nbins: int) -> str:
+    return f"""SELECT '{column}' AS variable, CAST(b.bin AS INTEGER) AS bin,
+  CASE WHEN hi = lo THEN lo ELSE lo + (b.bin - 1) * (hi - lo) / {float(nbins)} END AS lower,
+  CASE WHEN hi = lo THEN lo ELSE lo + b.bin * (hi - lo) / {float(nbins)} END AS upper,
+  (SELECT count(*) FROM {source} x WHERE x.{column} IS NOT NULL AND
+     (CASE WHEN hi = lo THEN 1 ELSE least(CAST(floor((x.{column} - lo) / ((hi - lo) / {float(nbins)})) AS INTEGER) + 1, {nbins}) END) = b.bin) AS count
+FROM (SELECT min({column}) AS lo, max({column}) AS hi FROM {source}) m, range(1, {nbins + 1}) b(bin)
+WHERE lo IS NOT NULL"""
+
+
+HISTOGRAM_BINS_SQL = _with_view(f""", pos_spo2 AS (SELECT spo2 FROM vitals WHERE spo2 > 0),
+pos_rr AS (SELECT respiratory_rate FROM vitals WHERE respiratory_rate > 0)
+{_histogram_sql("summary", "monitoring_hours", 20)}
+UNION ALL {_histogram_sql("pos_spo2", "spo2", 50)}
+UNION ALL {_histogram_sql("pos_rr", "respiratory_rate", 40)}""")

@@ -183,3 +183,18 @@ def stream_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
         empty = spark.createDataFrame([], "record_id bigint, sample_idx bigint, deliveries bigint, first_received timestamp_ntz")
         return feed_latency(empty, records)
     return feed_latency(spark.read.parquet(out).drop("batch_id"), records)
+
+
+# DuckDB statement of the feed monitor's final rows.
+STREAM_FEED_LATENCY_SQL = f"""
+WITH ps AS (SELECT record_id, sample_idx, count(*) AS deliveries, min(received_at) AS first_received
+            FROM numerics_samples GROUP BY ALL),
+j AS (SELECT ps.*, r.subject_id, r.base_time,
+        CASE WHEN r.base_time IS NOT NULL
+             THEN epoch_us(first_received) / 1e6 - epoch_us(r.base_time) / 1e6 - sample_idx * 60.0 END AS delay
+      FROM ps JOIN numerics_records r USING (record_id))
+SELECT record_id, subject_id, CAST(sum(deliveries) AS BIGINT) AS delivered,
+  CAST(sum(deliveries) - count(*) AS BIGINT) AS replays, count_if(delay > {DEFAULT.late_after_seconds}) AS late,
+  max(delay) AS max_delay_s
+FROM j GROUP BY record_id, subject_id
+"""
