@@ -338,3 +338,15 @@ def test_statistics_helpers_agree_with_python(spark):
     xs = [1.0, 2.5, 4.0, 9.0]
     df = spark.createDataFrame([(x,) for x in xs], "x double")
     assert abs(df.agg(F.stddev_samp("x")).collect()[0][0] - statistics.stdev(xs)) < 1e-12
+
+
+def test_dense_index_equals_row_number_across_partitions(spark):
+    from vitalframe.operators.keys import dense_index
+
+    rows = [(f"s{i % 97:03d}", ["A", "B", None][i % 3], i) for i in range(600)]
+    df = spark.createDataFrame(rows, "subject_id string, kind string, v long").repartition(7)
+    order = [F.col("subject_id").asc(), F.col("kind").asc_nulls_first(), F.col("v").asc()]
+    got = dense_index(df, order, "k")
+    want = df.withColumn("k", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    assert {r.v: r.k for r in got.collect()} == {r.v: r.k for r in want.collect()}
+    assert [r.k for r in got.orderBy("k").collect()] == list(range(1, 601))

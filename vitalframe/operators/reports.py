@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import hour_of_stay, risk_category, safe_pct
 from ..params import DEFAULT, Thresholds
+from .keys import dense_index
 from .summary import SUMMARY_COLUMNS
 
 APPROX_ACCURACY = 10000  # rank error at most n / 10000
@@ -231,8 +232,8 @@ def approx_patient_counts(vitals: DataFrame) -> DataFrame:
 
 
 def _ranked(df: DataFrame, order: list[Column], cols: list[str], rank_type: str = "bigint") -> DataFrame:
-    """Global rank over a one-row-per-patient table."""
-    return df.select(F.row_number().over(Window.orderBy(*order)).cast(rank_type).alias("rank"), *cols)
+    """1..N rank over a one-row-per-patient table, by a distributed sort."""
+    return dense_index(df, order, "rank", rank_type).select("rank", *cols)
 
 
 def rank_by_spo2(summary: DataFrame) -> DataFrame:
@@ -250,11 +251,14 @@ def rank_by_hypoxemia(dim_pat: DataFrame) -> DataFrame:
 def hypoxemia_leaderboard(summary: DataFrame, k: int = 10) -> DataFrame:
     """The k patients with the most hypoxemic minutes (top-k, then ranked)."""
     top = summary.orderBy(F.col("hypoxemia_sum").desc(), F.col("subject_id").asc()).limit(k)
-    return _ranked(
-        top.withColumnRenamed("hypoxemia_sum", "hypoxemic_minutes"),
-        [F.col("hypoxemic_minutes").desc(), F.col("subject_id").asc()],
-        ["subject_id", "ventilation_type", "hypoxemic_minutes", "monitoring_hours", "hypoxemia_rate"],
-        "int",
+    order = Window.orderBy(F.col("hypoxemia_sum").desc(), F.col("subject_id").asc())
+    return top.select(
+        F.row_number().over(order).cast("int").alias("rank"),
+        "subject_id",
+        "ventilation_type",
+        F.col("hypoxemia_sum").alias("hypoxemic_minutes"),
+        "monitoring_hours",
+        "hypoxemia_rate",
     )
 
 

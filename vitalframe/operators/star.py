@@ -10,11 +10,12 @@ falls back to a shuffle join, with skew splitting, when it is not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import hour_of_stay, period_of_hour, quality_key_of_flag, risk_category, shift_of_hour, spo2_out_of_range
 from ..params import DEFAULT, QUALITY_CLASSES, Thresholds
+from .keys import dense_index
 from .summary import PATIENT_SUMMARY_BODY_SQL
 from .vitals import BUILD_VITALS_SQL
 
@@ -34,13 +35,14 @@ FACT_COLUMNS = (
 def dim_patient(summary: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
     """Patient dimension with a dense surrogate key in (subject_id, ventilation_type) order.
 
-    The key is a global row number over the summary, which has one row per
-    patient; that single ordered pass is cheap next to the sample data.
+    The key comes from a distributed sort (`keys.dense_index`), so no single
+    task orders every patient.
     """
-    order = Window.orderBy(F.col("subject_id").asc_nulls_first(), F.col("ventilation_type").asc_nulls_first())
-    return summary.select(
+    order = [F.col("subject_id").asc_nulls_first(), F.col("ventilation_type").asc_nulls_first()]
+    keyed = dense_index(summary, order, "patient_key")
+    return keyed.select(
         "subject_id",
-        F.row_number().over(order).cast("bigint").alias("patient_key"),
+        "patient_key",
         "ventilation_type",
         "monitoring_hours",
         risk_category("hypoxemia_rate", t).alias("risk_category"),

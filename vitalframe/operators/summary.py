@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import safe_pct
 from ..params import DEFAULT, Thresholds
+from .keys import dense_index
 from .vitals import BUILD_VITALS_SQL
 
 SUMMARY_COLUMNS = (
@@ -92,9 +93,12 @@ def sample_subjects(records: DataFrame, vitals: DataFrame, cap: int | None = DEF
     header table is ranked; the vitals are reduced to per-subject counts first.
     """
     subj = records.groupBy("subject_id").agg(F.count(F.lit(1)).alias("records"))
-    ranked = subj.withColumn("rank", F.row_number().over(Window.orderBy("subject_id")).cast("int"))
     if cap:
-        ranked = ranked.where(F.col("rank") <= cap)
+        # Top-k by name (partial top-k per task), then a window over at most `cap` rows.
+        first = subj.orderBy("subject_id").limit(cap)
+        ranked = first.withColumn("rank", F.row_number().over(Window.orderBy("subject_id")).cast("int"))
+    else:
+        ranked = dense_index(subj, [F.col("subject_id").asc()], "rank", "int")
     counts = vitals.groupBy("subject_id").agg(F.count(F.lit(1)).alias("vitals_rows"))
     return (
         ranked.join(counts, "subject_id", "left")
