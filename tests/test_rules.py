@@ -350,3 +350,24 @@ def test_dense_index_equals_row_number_across_partitions(spark):
     want = df.withColumn("k", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     assert {r.v: r.k for r in got.collect()} == {r.v: r.k for r in want.collect()}
     assert [r.k for r in got.orderBy("k").collect()] == list(range(1, 601))
+
+
+def test_exact_percentiles_match_numpy_linear_interpolation(spark):
+    from vitalframe.operators.keys import exact_percentiles
+
+    rng = np.random.default_rng(11)
+    rows = [("a", float(x)) for x in rng.normal(size=37)] + [("b", float(x)) for x in (1.0, 2.0, 4.0, 8.0)]
+    rows += [("c", 5.0), ("a", None), ("d", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", [0.25, 0.5, 0.75]).collect()}
+    assert set(got) == {"a", "b", "c"}
+    for g in ("a", "b", "c"):
+        vals = np.array([v for k, v in rows if k == g and v is not None])
+        want = np.percentile(vals, [25, 50, 75])
+        assert got[g].n == len(vals)
+        assert np.allclose([got[g].p0, got[g].p1, got[g].p2], want)
+    assert (got["b"].p0, got["b"].p1, got["b"].p2) == (1.75, 3.0, 5.0)
+    empty = spark.createDataFrame([(None,)], "v double")
+    from vitalframe.operators.reports import with_cohort_median
+
+    assert with_cohort_median(empty, "v").collect()[0].cohort_median is None

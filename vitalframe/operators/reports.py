@@ -14,16 +14,20 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import hour_of_stay, risk_category, safe_pct
 from ..params import DEFAULT, Thresholds
-from .keys import dense_index
+from .keys import dense_index, exact_percentiles
 from .summary import SUMMARY_COLUMNS
 
 APPROX_ACCURACY = 10000  # rank error at most n / 10000
 
 
 def with_cohort_median(df: DataFrame, col: str, out: str = "cohort_median") -> DataFrame:
-    """Adds the exact median of the non-NULL values of `col` (mean of the middle pair) to every row."""
-    med = df.agg(F.percentile(F.col(col), 0.5).alias(out))
-    return df.crossJoin(F.broadcast(med))
+    """Adds the exact median of the non-NULL values of `col` (mean of the middle pair) to every row.
+
+    The median is one row (NULL without values), so it is broadcast.
+    """
+    med = exact_percentiles(df, [], col, [0.5]).select(F.col("p0").alias(out))
+    one = df.sparkSession.range(1).join(med, how="left").drop("id")
+    return df.crossJoin(F.broadcast(one))
 
 
 def above_median_risk(summary: DataFrame) -> DataFrame:
@@ -192,10 +196,8 @@ def _box_from_quartiles(series: DataFrame, quartiles: DataFrame) -> DataFrame:
 def box_stats(view: DataFrame) -> DataFrame:
     """Quartiles (linear interpolation), 1.5 IQR whiskers and outlier counts per series."""
     s = box_series(view)
-    q = s.groupBy("variable", "grp").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile(F.col("value"), [0.25, 0.5, 0.75]).alias("_q")
-    )
-    q = q.select("variable", "grp", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    q = exact_percentiles(s, ["variable", "grp"], "value", [0.25, 0.5, 0.75])
+    q = q.select("variable", "grp", "n", F.col("p0").alias("q1"), F.col("p1").alias("median"), F.col("p2").alias("q3"))
     return _box_from_quartiles(s, q)
 
 
