@@ -112,8 +112,23 @@ def patient_keys(dim_pat: DataFrame) -> DataFrame:
 
 
 def fact_vitals(vitals: DataFrame, dim_pat: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
-    """Minute-level fact: one row per vitals row, never deduplicated."""
-    keyed = vitals.join(patient_keys(dim_pat), "subject_id", "left")
+    """Minute-level fact: one row per vitals row, never deduplicated.
+
+    The patient key is attached through a per-record key table (one row per
+    record, from a pre-aggregated distinct), and the vitals are joined to it
+    on the record. A record holds at most one horizon of samples, so this join
+    stays balanced even when one subject holds a large share of all rows.
+    """
+    rec = "record_id" if "record_id" in vitals.columns else "record_name"
+    keys = patient_keys(dim_pat).withColumnRenamed("subject_id", "_ks")
+    per_record = (
+        vitals.select(F.col(rec).alias("_rk"), F.col("subject_id").alias("_rs"))
+        .distinct()
+        .join(keys, F.col("_rs").eqNullSafe(F.col("_ks")), "left")
+        .select("_rk", "_rs", "patient_key")
+    )
+    cond = F.col(rec).eqNullSafe(F.col("_rk")) & F.col("subject_id").eqNullSafe(F.col("_rs"))
+    keyed = vitals.join(per_record, cond, "left")
     flagged = quality_flag_export(keyed, t)
     return flagged.select(
         "patient_key",
@@ -170,31 +185,26 @@ def star_join(fact: DataFrame, dim_pat: DataFrame, dim_t: DataFrame, dim_q: Data
 def orphan_keys(fact: DataFrame, dim_pat: DataFrame, dim_t: DataFrame, dim_q: DataFrame) -> DataFrame:
     """Fact rows whose key is NULL or missing from its dimension, per dimension.
 
-    One pass over the fact with three left joins against the (small) key sets.
+    The fact is first reduced to row counts per key (partial aggregation, so a
+    hot key costs nothing extra); only those per-key counts are joined to the
+    dimensions' key sets.
     """
-    p = dim_pat.select("patient_key", F.lit(True).alias("_p")).distinct()
-    h = dim_t.select("hour_key", F.lit(True).alias("_h")).distinct()
-    q = dim_q.select("quality_key", F.lit(True).alias("_q")).distinct()
-    j = fact.select("patient_key", "hour_key", "quality_key").join(p, "patient_key", "left").join(
-        h, "hour_key", "left"
-    ).join(q, "quality_key", "left")
-    agg = j.agg(
-        F.count_if(F.col("_p").isNull()).alias("p_rows"),
-        F.count_distinct(F.when(F.col("_p").isNull(), F.col("patient_key"))).alias("p_keys"),
-        F.count_if(F.col("_h").isNull()).alias("h_rows"),
-        F.count_distinct(F.when(F.col("_h").isNull(), F.col("hour_key"))).alias("h_keys"),
-        F.count_if(F.col("_q").isNull()).alias("q_rows"),
-        F.count_distinct(F.when(F.col("_q").isNull(), F.col("quality_key"))).alias("q_keys"),
+
+    def check(name: str, key: str, dim: DataFrame) -> DataFrame:
+        counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+        known = dim.select(F.col(key).alias("_k")).distinct().withColumn("_known", F.lit(True))
+        j = counts.join(known, F.col(key) == F.col("_k"), "left").where(F.col("_known").isNull())
+        return j.agg(
+            F.lit(name).alias("dimension"),
+            F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("orphan_rows"),
+            F.count(key).alias("orphan_keys"),
+        )
+
+    return (
+        check("dim_patient", "patient_key", dim_pat)
+        .unionByName(check("dim_time", "hour_key", dim_t))
+        .unionByName(check("dim_quality", "quality_key", dim_q))
     )
-    return agg.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("dim_patient").alias("dimension"), F.col("p_rows").alias("orphan_rows"), F.col("p_keys").alias("orphan_keys")),
-                F.struct(F.lit("dim_time").alias("dimension"), F.col("h_rows").alias("orphan_rows"), F.col("h_keys").alias("orphan_keys")),
-                F.struct(F.lit("dim_quality").alias("dimension"), F.col("q_rows").alias("orphan_rows"), F.col("q_keys").alias("orphan_keys")),
-            )
-        ).alias("r")
-    ).select("r.*")
 
 
 TABLE_TYPES = {
