@@ -4,7 +4,7 @@ overview reports computed from it or from the vitals.
 Patient-level reports work on one row per patient. Sample-level reports
 (trends, histograms, KPIs) aggregate the vitals with partial aggregation; the
 few that number rows within a subject use `ordered_position`, which is split
-by hour so a long-stay subject does not end up in one task.
+by minute of stay so a long-stay subject does not end up in one task.
 """
 
 from __future__ import annotations
@@ -305,7 +305,9 @@ def ordered_position(df: DataFrame, group: str, order: list[str], bucket: Column
 
 def patient_trajectory(vitals: DataFrame) -> DataFrame:
     v = vitals.where(F.col("subject_id").isNotNull())
-    seq = ordered_position(v, "subject_id", ["hours", "record_name"], F.floor("hours"))
+    # Minutes are hours * 60, so the bucket follows the (hours, record_name) order; a
+    # bucket holds one sample per record of the subject covering that minute.
+    seq = ordered_position(v, "subject_id", ["hours", "record_name"], F.round(F.col("hours") * 60).cast("long"))
     return seq.select("subject_id", "seq", "record_name", "hours", "spo2", "respiratory_rate", "heart_rate")
 
 
