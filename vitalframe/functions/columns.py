@@ -66,9 +66,11 @@ def strip_blanks(c: str | Column) -> Column:
 
 
 def parse_number(c: str | Column) -> Column:
-    """Text -> double when it is a plain decimal or exponent number, else NULL (never NaN)."""
+    """Text -> double when it is a plain decimal or exponent number, else NULL (never NaN or infinite)."""
     s = strip_blanks(c)
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    x = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    # A value too large for a double (e.g. 1e400) is not a reading: NULL, not infinity.
+    return F.when(F.abs(x) < F.lit(float("inf")), x)
 
 
 def parse_integer(c: str | Column) -> Column:
