@@ -174,7 +174,8 @@ def build_vitals(
     # ventilator channel carries a reading. Only (record_id, minutes, flag) is
     # shuffled here, pre-reduced per task; the wide sample rows are shuffled once.
     vent = F.col("peep").isNotNull() | F.col("tidal_volume").isNotNull()
-    per_minute = std.groupBy("record_id", "minutes").agg(F.max(vent).alias("_vent"))
+    # The flag of the kept (earliest) delivery, as in `dedupe_samples`.
+    per_minute = std.groupBy("record_id", "minutes").agg(F.min_by(vent, "received_at").alias("_vent"))
     per_record = per_minute.groupBy("record_id").agg(
         F.count(F.lit(1)).alias("_rows"), F.max("_vent").alias("_invasive")
     ).join(records.select("record_id", "subject_id", "record_name"), "record_id")
