@@ -4,7 +4,6 @@ import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from vitalframe.functions.columns import parse_flag, parse_integer, parse_number
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import hour_of_stay, risk_category, safe_pct
+from ..functions.columns import hour_of_stay, safe_pct
 from ..params import DEFAULT, Thresholds
 from .keys import dense_index, exact_percentiles
 from .summary import SUMMARY_COLUMNS
@@ -319,15 +319,6 @@ def preview_vitals(vitals: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
-def first_vitals_rows(vitals: DataFrame, n: int = 10000) -> DataFrame:
-    """The first n vitals rows in (subject_id, record_name, minutes) order (a top-k)."""
-    return vitals.orderBy("subject_id", "record_name", "minutes").limit(n)
-
-
-def dim_patient_risk(rate: Column, t: Thresholds = DEFAULT) -> Column:
-    return risk_category(rate, t)
-
-
 def _with_vitals(body: str) -> str:
     from .vitals import BUILD_VITALS_SQL
 
