@@ -99,3 +99,8 @@ def test_stream_over_several_batches_in_arrival_order(spark, sf001, tmp_path):
     assert_frames_match(got, jobs.vitals_of(spark, sf001).toPandas())
     hourly = feed.stream_hourly_vitals(spark, src).toPandas()
     assert_frames_match(hourly, jobs.hourly_vitals(spark, sf001).toPandas())
+
+
+def test_record_overlap_accounts_for_duplicate_gate(spark, sf001):
+    overlap = jobs.record_overlap_report(spark, sf001).agg(F.sum("overlapping_rows")).collect()[0][0] or 0
+    assert overlap == jobs.gate_duplicates(spark, sf001).collect()[0].duplicate_rows

@@ -330,3 +330,26 @@ SELECT check_name, CAST(violations AS BIGINT) AS violations, CASE WHEN violation
 
 # DuckDB statement of the six validation checks over the loaded extract.
 VALIDATION_SUMMARY_SQL = _validation_summary_sql()
+
+
+def record_overlap_report(vitals: DataFrame) -> DataFrame:
+    """Per subject: minutes of stay covered by more than one record, and the rows in them.
+
+    These rows are what the duplicate gate counts. Two partial aggregations
+    (per subject and minute, then per subject); no row-level join.
+    """
+    per_minute = vitals.groupBy("subject_id", "minutes").agg(F.count(F.lit(1)).alias("_rows"))
+    return per_minute.groupBy("subject_id").agg(
+        F.count(F.lit(1)).alias("minutes_covered"),
+        F.count_if(F.col("_rows") > 1).alias("overlapping_minutes"),
+        F.coalesce(F.sum(F.when(F.col("_rows") > 1, F.col("_rows"))), F.lit(0)).cast("bigint").alias("overlapping_rows"),
+        F.max("_rows").cast("bigint").alias("max_records_at_once"),
+    )
+
+
+# DuckDB statement of the per-subject record overlap.
+RECORD_OVERLAP_REPORT_SQL = _with_vitals("""
+, m AS (SELECT subject_id, minutes, count(*) AS n FROM vitals GROUP BY ALL)
+SELECT subject_id, count(*) AS minutes_covered, count_if(n > 1) AS overlapping_minutes,
+  CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) AS overlapping_rows, CAST(max(n) AS BIGINT) AS max_records_at_once
+FROM m GROUP BY subject_id""")

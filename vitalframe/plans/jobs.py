@@ -260,6 +260,11 @@ def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.validation_summary(loaded_extract_of(spark, data_dir))
 
 
+def record_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes of each subject covered by several records: the source of duplicate-gate issues."""
+    return Q.record_overlap_report(vitals_of(spark, data_dir))
+
+
 def integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.integrity_checks(T.samples(spark, data_dir), T.records(spark, data_dir))
 
