@@ -15,27 +15,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Use the cluster's spark.checkpoint.dir; where it is unset, a folder under the shared output root."""
-    from ..session import output_root
+def scratch_path(spark: SparkSession) -> str:
+    """A new folder under the shared checkpoint folder, removed when the application ends.
 
-    sc = spark.sparkContext
-    if not (sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()):
-        sc.setCheckpointDir(f"{output_root(spark)}/_checkpoints")
+    Raises where the session names no shared folder: executors do not see each
+    other's local disks.
+    """
+    from ..session import checkpoint_root
+
+    folder = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(hpath)
+    fs.deleteOnExit(hpath)
+    return f"{folder}/data"
 
 
 def checkpoint_table(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Cut lineage by writing `df` as a Parquet table in a new folder under the checkpoint folder.
+    """Cut lineage by writing `df` as a Parquet table in a new scratch folder.
 
-    Columnar and with statistics, so later joins still see its size; each call
-    takes a fresh folder, so nothing is overwritten or removed.
+    Columnar and with statistics, so later joins still see its size.
     """
-    ensure_checkpoint_dir(spark)
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
-    path = f"{root.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    path = scratch_path(spark)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -73,7 +76,6 @@ def upsert(
         combined = spark.read.parquet(path).unionByName(batch)
     else:
         combined = batch
-    ensure_checkpoint_dir(spark)
-    merged = reduce_rows(combined).checkpoint(eager=True)
+    merged = checkpoint_table(spark, reduce_rows(combined))
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
