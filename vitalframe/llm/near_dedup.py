@@ -30,6 +30,9 @@ SHINGLE_WORDS, LEAST_SIMILARITY = 5, 0.8
 #: Sketches per document, and shingles in each. A pair at the least similarity shares a sketch with probability
 #: 1 - (1 - 0.8 ** 3) ** 16 = 0.99999.
 SKETCHES, SHINGLES_EACH = 16, 3
+#: A bucket of at most SMALL_BUCKET different texts is compared pair by pair. In a larger one every text is compared
+#: with CENTRES others, which differ from sketch to sketch, so the work stays in proportion to the bucket.
+SMALL_BUCKET, CENTRES = 24, 8
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 U64 = np.uint64
 
@@ -160,6 +163,18 @@ def _verified(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return joined.select("a", "b", "words_a", "words_b").mapInArrow(run, "a long, b long")
 
 
+def candidate_pairs(nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b), a > b, of the nodes (node, sketches) that share a sketch and are worth comparing."""
+    entries = nodes.select("node", F.explode("sketches").alias("sketch"))
+    draws = [F.min_by("node", F.xxhash64("node", "sketch", F.lit(k))) for k in range(CENTRES)]
+    buckets = entries.groupBy("sketch").agg(F.count("*").alias("n"), F.array(*draws).alias("centres")).filter("n > 1")
+    met = checkpoint_table(nodes.sparkSession, entries.join(buckets, "sketch").withColumn("centres", F.when(F.col("n") > SMALL_BUCKET, F.array_distinct("centres"))))
+    large = met.filter(F.col("n") > SMALL_BUCKET).select("node", F.explode("centres").alias("other"))
+    small = met.filter(F.col("n") <= SMALL_BUCKET).groupBy("sketch").agg(F.collect_list("node").alias("members"))
+    small = small.select("members", F.explode("members").alias("node")).select("node", F.explode("members").alias("other")).filter("node > other")
+    return large.filter("node <> other").unionByName(small).select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per row of `docs`: doc_id, group_id, group_size, kept and the row's keys.
 
@@ -173,11 +188,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     written = checkpoint_table(spark, _sketched(docs))
     distinct = written.select("digest", "words", "sketches").dropDuplicates(["digest"])
     nodes = checkpoint_table(spark, distinct.withColumn("node", F.monotonically_increasing_id()))
-    entries = nodes.filter(F.length("words") > 0).select("node", F.explode("sketches").alias("sketch"))
-    # In each bucket everything is compared with its first and its last node, never all with all.
-    buckets = entries.groupBy("sketch").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    met = entries.join(buckets, "sketch").select("node", F.explode(F.array("low", "high")).alias("other")).filter("node <> other")
-    pairs = checkpoint_table(spark, met.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct())
+    pairs = checkpoint_table(spark, candidate_pairs(nodes.filter(F.length("words") > 0)))
     roots = connected_components(_verified(pairs, nodes))
     grouped = nodes.select("digest", "node").join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
     members = checkpoint_table(spark, written.select("doc_id", "id_key", "text_key", "digest").join(grouped, "digest").withColumn("row", F.monotonically_increasing_id()))
