@@ -8,6 +8,7 @@ from vitalframe.plans import export as EXP
 from vitalframe.plans import jobs
 from vitalframe.session import output_root
 from vitalframe.sources import tables as T
+from vitalframe.sources.numerics_files import decode_frames
 from vitalframe.sources.store import path_exists
 from vitalframe.streaming import feed
 
@@ -104,3 +105,34 @@ def test_stream_over_several_batches_in_arrival_order(spark, sf001, tmp_path):
 def test_record_overlap_accounts_for_duplicate_gate(spark, sf001):
     overlap = jobs.record_overlap_report(spark, sf001).agg(F.sum("overlapping_rows")).collect()[0][0] or 0
     assert overlap == jobs.gate_duplicates(spark, sf001).collect()[0].duplicate_rows
+
+
+def test_resumed_build_follows_a_growing_feed(spark, sf0001, tmp_path):
+    out = str(tmp_path / "grown")
+    samples, records, labels = T.samples(spark, sf0001), T.records(spark, sf0001), T.support_labels(spark, sf0001)
+    early = records.where("record_id % 2 = 0")
+    EXP.resumable_vitals_build(spark, samples.where("sample_idx < 60"), early, labels.where("label_id % 2 = 0"), out).count()
+    grown = EXP.resumable_vitals_build(spark, samples, records, labels, out).toPandas()
+    assert_frames_match(grown, jobs.vitals_of(spark, sf0001).toPandas())
+    back = EXP.resumable_vitals_build(spark, samples.where("sample_idx < 60"), early, labels, out).toPandas()
+    assert_frames_match(back, jobs.V.build_vitals(samples.where("sample_idx < 60"), early, labels).toPandas())
+
+
+def test_full_run_keeps_saved_vitals_when_the_source_is_gone(spark, sf0001, tmp_path):
+    """The second run finds empty tables, as after a failed mount."""
+    src, out = str(tmp_path / "source"), str(tmp_path / "run")
+    for name in ("header_files", "numerics_samples", "numerics_records", "support_labels"):
+        T.read_table(spark, sf0001, name).write.parquet(f"{src}/{name}.parquet")
+    EXP.full_run(spark, src, out).collect()
+    before = spark.read.parquet(f"{out}/vitals").count()
+    for name in ("header_files", "numerics_samples", "numerics_records", "support_labels"):
+        T.read_table(spark, sf0001, name).limit(0).write.mode("overwrite").parquet(f"{src}/{name}.parquet")
+    status = {r.step: r.status for r in EXP.full_run(spark, src, out).collect()}
+    assert (status["source"], status["export"], status["overall"]) == ("FAIL", "PASS", "FAILED")
+    assert spark.read.parquet(f"{out}/vitals").count() == before > 0
+
+
+def test_last_value_of_an_odd_packed_file_is_kept():
+    """Three made-up 12-bit values, 1, 2 and 3, in five bytes."""
+    content = bytes([1, 0x00, 2, 3, 0x00])
+    assert decode_frames(content, 212, 1, 10).ravel().tolist() == [1, 2, 3]

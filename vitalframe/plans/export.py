@@ -7,8 +7,6 @@ DataFrame) start from the written files instead of recomputing the lineage.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from ..operators import vitals as V
 from ..params import VITALS_COLUMNS
 from ..sources import numerics_files as NF
 from ..sources import tables as T
-from ..sources.store import overwrite_and_reload, path_exists, write_table
+from ..sources.store import checkpoint_table, overwrite_and_reload, path_exists, scratch_path, write_table
 
 STAR_TABLES = ("dim_patient", "dim_time", "dim_quality", "fact_vitals", "agg_hourly_vitals")
 
@@ -114,7 +112,8 @@ def full_run(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Source gate -> ETL -> quality gate -> star export -> run report.
 
     A source failure does not stop the run: the export falls back to the
-    vitals saved by an earlier run, and the run is reported FAILED. A quality
+    vitals saved by an earlier run, which stay as they are, and the run is
+    reported FAILED. A quality
     WARN never stops the export. Gate results are single aggregated rows.
     """
     catalog = NF.record_catalog(T.header_files(spark, data_dir))
@@ -122,13 +121,13 @@ def full_run(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     steps = [_step(spark, "source", source["status"], f"{source['subjects']} subjects")]
 
     vitals_path = f"{out}/vitals"
-    vitals = V.build_vitals(T.samples(spark, data_dir), T.records(spark, data_dir), T.support_labels(spark, data_dir))
-    vitals = save_vitals_and_summary(spark, vitals, out)
-    etl = _one(Q.gate_etl(vitals))
-    steps.append(_step(spark, "etl", etl["status"], f"{etl['rows']} rows, {etl['patients']} patients"))
-
     if source["status"] == "FAIL" and path_exists(spark, vitals_path):
         vitals = spark.read.parquet(vitals_path)
+    else:
+        vitals = V.build_vitals(T.samples(spark, data_dir), T.records(spark, data_dir), T.support_labels(spark, data_dir))
+        vitals = save_vitals_and_summary(spark, vitals, out)
+    etl = _one(Q.gate_etl(vitals))
+    steps.append(_step(spark, "etl", etl["status"], f"{etl['rows']} rows, {etl['patients']} patients"))
     quality = Q.quality_step(Q.gate_completeness(vitals), Q.gate_range(vitals), Q.gate_duplicates(vitals))
     steps.append(quality)
 
@@ -165,6 +164,20 @@ def subject_bucket(col: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
+def _input_marks(samples: DataFrame, records: DataFrame, labels: DataFrame, buckets: int) -> dict[int, str]:
+    """What each bucket of subjects is built from: row counts and order-free sums of row hashes."""
+
+    def mark(rows: DataFrame) -> DataFrame:
+        return rows.select("_bucket", F.xxhash64(*[c for c in rows.columns if c != "_bucket"]).cast("decimal(38,0)").alias("h"))
+
+    headers = records.withColumn("_bucket", subject_bucket("subject_id", buckets))
+    # One row per record before the join, so a long record is no hot key.
+    feed = samples.groupBy("record_id").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*samples.columns).cast("decimal(38,0)")).alias("s"))
+    feed = feed.join(headers.select("record_id", "_bucket"), "record_id")
+    rows = mark(feed).unionByName(mark(headers)).unionByName(mark(labels.withColumn("_bucket", subject_bucket("subject_id", buckets))))
+    return {r["_bucket"]: f"{r['n']}:{r['s']}" for r in rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("h").alias("s")).collect()}
+
+
 def resumable_vitals_build(
     spark: SparkSession,
     samples: DataFrame,
@@ -178,21 +191,36 @@ def resumable_vitals_build(
     Every subject's rows depend only on that subject's records and labels, so
     a bucket of subjects is built exactly as in a single run. Each bucket is
     written with a dynamic partition overwrite (rerunning it replaces, never
-    duplicates) and then marked done; a restart skips done buckets. A bucket
-    interrupted before its mark is simply rebuilt.
+    duplicates) and then recorded with a mark of its input. A restart builds
+    the buckets whose input has changed or whose record is missing, from one
+    reading of the feed.
     """
-    table = f"{out}/vitals"
-    progress = f"{out}/_progress"
-    done: set[int] = set()
+    table, progress = f"{out}/vitals", f"{out}/_progress"
+    built: dict[int, tuple[int, str]] = {}
     if path_exists(spark, progress):
-        done = {r["bucket"] for r in spark.read.json(progress).select("bucket").distinct().collect()}
+        latest = F.max(F.struct("step", "mark")).alias("latest")
+        saved = spark.read.schema("bucket int, step long, mark string").json(progress).where("mark IS NOT NULL")
+        built = {r["bucket"]: tuple(r["latest"]) for r in saved.groupBy("bucket").agg(latest).collect()}
+    marks = _input_marks(samples, records, labels, buckets)
+    changed = [b for b in range(buckets) if b in marks and built.get(b, (0, ""))[1] != marks[b] or b in built and b not in marks and built[b][1]]
     recs = records.withColumn("_bucket", subject_bucket("subject_id", buckets))
     labs = labels.withColumn("_bucket", subject_bucket("subject_id", buckets))
-    for b in range(buckets):
-        if b in done:
-            continue
-        part = V.build_vitals(samples, recs.where(F.col("_bucket") == b).drop("_bucket"), labs.where(F.col("_bucket") == b).drop("_bucket"))
-        part = _no_nan(part).withColumn("_bucket", F.lit(b))
-        part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(table)
-        spark.createDataFrame([(b, json.dumps({"rows_written": True}))], "bucket int, note string").write.mode("append").json(progress)
-    return spark.read.parquet(table).select(*VITALS_COLUMNS)
+    feed = scratch_path(spark)
+    # Named, since a table whose buckets are all empty has no file to infer it from.
+    schema = _no_nan(V.build_vitals(samples, records, labels)).withColumn("_bucket", F.lit(0)).schema
+    if changed:
+        wanted = recs.where(F.col("_bucket").isin(changed)).select("record_id", "_bucket")
+        samples.join(wanted, "record_id").write.partitionBy("_bucket").parquet(feed)
+    for b in changed:
+        mine = spark.read.schema(samples.schema).parquet(f"{feed}/_bucket={b}") if path_exists(spark, f"{feed}/_bucket={b}") else samples.limit(0)
+        part = V.build_vitals(mine, recs.where(F.col("_bucket") == b).drop("_bucket"), labs.where(F.col("_bucket") == b).drop("_bucket"))
+        part = checkpoint_table(spark, _no_nan(part).withColumn("_bucket", F.lit(b)))
+        if part.isEmpty() and path_exists(spark, table):  # an empty write would leave the bucket's old rows
+            rest = checkpoint_table(spark, spark.read.schema(schema).parquet(table).where(F.col("_bucket") != b))
+            rest.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("_bucket").parquet(table)
+        else:
+            part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(table)
+        step = max((s for s, _ in built.values()), default=0) + 1
+        built[b] = (step, marks.get(b, ""))
+        spark.createDataFrame([(b, *built[b])], "bucket int, step long, mark string").write.mode("append").json(progress)
+    return spark.read.schema(schema).parquet(table).select(*VITALS_COLUMNS)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import measures as M
 from ..operators import quality as Q
@@ -25,7 +26,7 @@ from ..sources import extract as X
 from ..sources import numerics_files as NF
 from ..sources import registry as REG
 from ..sources import tables as T
-from ..sources.store import checkpoint_table, write_table
+from ..sources.store import checkpoint_table, overwrite_and_reload, write_table
 from . import export as EXP
 
 
@@ -60,16 +61,21 @@ def summary_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return SU.patient_summary(vitals_of(spark, data_dir))
 
 
+def shared_summary_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patient summary written once, for jobs that read it several times."""
+    return checkpoint_table(spark, summary_of(spark, data_dir))
+
+
 def attributes_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return REG.latest_subject_attributes(T.subjects(spark, data_dir))
 
 
 def view_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.patient_view(summary_of(spark, data_dir), attributes_of(spark, data_dir))
+    return R.patient_view(shared_summary_of(spark, data_dir), attributes_of(spark, data_dir))
 
 
 def star_of(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    vitals = vitals_of(spark, data_dir)
+    vitals = shared_vitals_of(spark, data_dir)
     dim_p = S.dim_patient(SU.patient_summary(vitals))
     fact = S.fact_vitals(vitals, dim_p)
     return {
@@ -134,7 +140,11 @@ def distinct_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SU.sample_subjects(T.records(spark, data_dir), vitals_of(spark, data_dir))
+    """The first subjects by name; only their records are built."""
+    records = T.records(spark, data_dir)
+    chosen = records.select("subject_id").distinct().orderBy("subject_id").limit(DEFAULT.subject_cap)
+    mine = records.join(F.broadcast(chosen), "subject_id", "left_semi")
+    return SU.sample_subjects(records, V.build_vitals(T.samples(spark, data_dir), mine, T.support_labels(spark, data_dir)))
 
 
 def resume_vitals_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,8 +208,9 @@ def latest_subject_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subject_support_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support labels merged into the saved label table; current type per subject."""
-    path = f"{_out(spark, 'subject_support_labels', data_dir)}/labels"
-    return REG.merge_support_labels(spark, path, T.support_labels(spark, data_dir))
+    out = _out(spark, "subject_support_labels", data_dir)
+    current = REG.merge_support_labels(spark, f"{out}/labels", T.support_labels(spark, data_dir))
+    return overwrite_and_reload(spark, current, f"{out}/current")
 
 
 # ---------------------------------------------------------------- quality
@@ -235,7 +246,7 @@ def gate_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit rows of the gates of one run, written as JSON with the run time."""
-    vitals = vitals_of(spark, data_dir)
+    vitals = shared_vitals_of(spark, data_dir)
     report = Q.gate_report(
         Q.gate_source(NF.record_catalog(T.header_files(spark, data_dir))),
         Q.gate_etl(vitals),
@@ -343,11 +354,11 @@ def patient_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def above_median_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.above_median_risk(summary_of(spark, data_dir))
+    return R.above_median_risk(shared_summary_of(spark, data_dir))
 
 
 def cohort_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    vitals = vitals_of(spark, data_dir)
+    vitals = shared_vitals_of(spark, data_dir)
     view = R.patient_view(SU.patient_summary(vitals), attributes_of(spark, data_dir))
     return R.cohort_overview(view, vitals)
 
@@ -369,7 +380,7 @@ def cohort_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def histogram_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    vitals = vitals_of(spark, data_dir)
+    vitals = shared_vitals_of(spark, data_dir)
     return R.histogram_bins(SU.patient_summary(vitals), vitals)
 
 
@@ -410,7 +421,7 @@ def patient_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hypoxemia_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.hypoxemia_events(vitals_of(spark, data_dir))
+    return R.hypoxemia_events(shared_vitals_of(spark, data_dir))
 
 
 def patient_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,7 +435,9 @@ def preview_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the first 10,000 vitals rows and the patient view as UTF-8 CSV; returns the vitals part."""
     out = _out(spark, "csv_extract", data_dir)
-    return EXP.write_csv_extract(spark, vitals_of(spark, data_dir), view_of(spark, data_dir), out)
+    vitals = shared_vitals_of(spark, data_dir)
+    view = R.patient_view(checkpoint_table(spark, SU.patient_summary(vitals)), attributes_of(spark, data_dir))
+    return EXP.write_csv_extract(spark, vitals, view, out)
 
 
 # ---------------------------------------------------------------- statistics
