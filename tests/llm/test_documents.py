@@ -192,3 +192,16 @@ def test_classifier_holds_on_documents_it_has_not_seen(spark, sf001, docs, none)
     scored = quality_classifier.score_documents(docs, model).collect()
     assert len(scored) == len(corpus()) and all(0 <= r.score <= 1 for r in scored)
     assert quality_classifier.score_documents(none, quality_classifier.train(none, labels)).count() == 0
+
+
+def test_alignment_counts_shingles_in_order():
+    rng = random.Random(2)
+    for _ in range(200):
+        a = [rng.randrange(60) for _ in range(rng.randrange(1, 60))]
+        b = [x for x in a if rng.random() > 0.07] + [rng.randrange(60) for _ in range(rng.randrange(3))]
+        longest = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                longest[i + 1][j + 1] = longest[i][j] + 1 if x == y else max(longest[i][j + 1], longest[i + 1][j])
+        exact = longest[-1][-1] / (len(a) + len(b) - longest[-1][-1])
+        assert near_dedup.alignment_similarity(a, b) == (pytest.approx(exact) if exact >= 0.8 else 0)

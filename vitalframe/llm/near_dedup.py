@@ -106,21 +106,22 @@ def order_sketches(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
-def alignment_similarity(a: np.ndarray, b: np.ndarray, least: float = LEAST_SIMILARITY) -> float:
+def alignment_similarity(a: list[int], b: list[int], least: float = LEAST_SIMILARITY) -> float:
     """Shingles that align in order, as a share of all in either text; 0 where that is below `least`.
 
     The alignment stays in the band that a pair of the least similarity cannot
     leave. A row of the band is one integer, whose bits are advanced together.
     """
     most_odd = int((len(a) + len(b)) * (1 - least) / (1 + least) + 1e-9)
-    if len(a) + len(b) - 2 * min(np.isin(a, b).sum(), np.isin(b, a).sum()) > most_odd:
+    in_a, in_b = set(a), set(b)
+    if len(a) + len(b) - 2 * min(sum(s in in_b for s in a), sum(s in in_a for s in b)) > most_odd:
         return 0.0
     places: dict[int, int] = {}
-    for i, shingle in enumerate(a.tolist()):
+    for i, shingle in enumerate(a):
         places[shingle] = places.get(shingle, 0) | 1 << i
     every, band = (1 << len(a)) - 1, (1 << 2 * most_odd + 1) - 1
     free = every
-    for j, shingle in enumerate(b.tolist()):
+    for j, shingle in enumerate(b):
         near = band << j - most_odd if j > most_odd else band >> most_odd - j
         match = free & places.get(shingle, 0) & near
         free = (free + match | free - match) & every
@@ -150,13 +151,16 @@ def _verified(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs (a, b) of nodes that are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def shingles(text: pa.Scalar) -> np.ndarray:
-            flat = np.frombuffer(text.as_py(), np.uint32)
-            return shingle_hashes(flat, np.array([0, len(flat)]))[0]
-
-        for batch in batches:
-            alike = [alignment_similarity(shingles(x), shingles(y)) > 0 for x, y in zip(batch.column("words_a"), batch.column("words_b"), strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+        def shingles(column: pa.Array) -> list[list[int]]:
+            data = [w.as_py() for w in column]
+            flat, offsets = shingle_hashes(np.frombuffer(b"".join(data), np.uint32), np.cumsum([0, *(len(d) // 4 for d in data)]))
+            return [flat[i:j].tolist() for i, j in zip(offsets[:-1], offsets[1:], strict=True)]
+
+        for whole in batches:
+            for start in range(0, len(whole), 500):
+                batch = whole.slice(start, 500)
+                alike = [alignment_similarity(x, y) > 0 for x, y in zip(shingles(batch.column("words_a")), shingles(batch.column("words_b")), strict=True)]
+                yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     texts = nodes.select("node", "words")
     joined = pairs.join(texts.toDF("a", "words_a"), "a").join(texts.toDF("b", "words_b"), "b")
