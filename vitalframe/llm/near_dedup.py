@@ -17,9 +17,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, ByteType, LongType, StructField, StructType
 
 from ..sources.store import checkpoint_table
 from . import words
@@ -30,9 +30,12 @@ SHINGLE_WORDS, LEAST_SIMILARITY = 5, 0.8
 #: Sketches per document, and shingles in each. A pair at the least similarity shares a sketch with probability
 #: 1 - (1 - 0.8 ** 3) ** 16 = 0.99999.
 SKETCHES, SHINGLES_EACH = 16, 3
-#: A bucket of at most SMALL_BUCKET different texts is compared pair by pair. In a larger one every text is compared
-#: with CENTRES others, which differ from sketch to sketch, so the work stays in proportion to the bucket.
+#: All texts of a bucket are compared with one of them. Where that leaves texts unconnected, a bucket of at most
+#: SMALL_BUCKET different texts is compared pair by pair; in a larger one every text is compared with CENTRES others,
+#: which differ from sketch to sketch, so the work stays in proportion to the bucket.
 SMALL_BUCKET, CENTRES = 24, 8
+#: Bins of a text's profile, which counts its shingles by hash; a bin stops at 127.
+PROFILE_BINS = 128
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 U64 = np.uint64
 
@@ -106,6 +109,19 @@ def order_sketches(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def profiles(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """PROFILE_BINS counts per text, end to end."""
+    rows = len(offsets) - 1
+    bins = np.repeat(np.arange(rows), np.diff(offsets)) * PROFILE_BINS + (shingles % U64(PROFILE_BINS)).astype(np.int64)
+    return np.minimum(np.bincount(bins, minlength=rows * PROFILE_BINS), 127).astype(np.int8)
+
+
+def may_be_similar(one: Column, other: Column) -> Column:
+    """False only where the profiles prove a pair too different: each odd shingle changes one bin by one at most."""
+    apart = F.aggregate(F.zip_with(one["profile"], other["profile"], lambda x, y: F.abs(x.cast("int") - y.cast("int"))), F.lit(0), lambda total, x: total + x)
+    return apart <= (one["size"] + other["size"]) * ((1 - LEAST_SIMILARITY) / (1 + LEAST_SIMILARITY)) + 1e-9
+
+
 def alignment_similarity(a: list[int], b: list[int], least: float = LEAST_SIMILARITY) -> float:
     """Shingles that align in order, as a share of all in either text; 0 where that is below `least`.
 
@@ -131,20 +147,27 @@ def alignment_similarity(a: list[int], b: list[int], least: float = LEAST_SIMILA
 
 
 def _sketched(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, keys, a digest of its words, their hashes and the sketches."""
+    """Per row: doc_id, keys, a digest of its words, their hashes, the sketches, the number of shingles and the profile."""
+
+    kept = ["doc_id", "id_key", "text_key"]
+    fields = [StructField("digest", BinaryType()), StructField("words", BinaryType()), StructField("sketches", ArrayType(LongType()))]
+    fields += [StructField("size", LongType()), StructField("profile", ArrayType(ByteType()))]
+
+    def lists(flat: np.ndarray, each: int) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, each, dtype=np.int32)), pa.array(flat))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches):
             flat, offsets = word_hashes(batch.column("text"))
-            sketches = order_sketches(*shingle_hashes(flat, offsets))
+            shingles = shingle_hashes(flat, offsets)
             each = [flat[i:j].tobytes() for i, j in zip(offsets[:-1], offsets[1:], strict=True)]
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1, dtype=np.int32) * SKETCHES), pa.array(sketches.ravel()))
-            made = [pa.array([hashlib.blake2b(w, digest_size=16).digest() for w in each], pa.binary()), pa.array(each, pa.binary()), lists]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "id_key", "text_key")), *made], ["doc_id", "id_key", "text_key", "digest", "words", "sketches"])
+            digests = [hashlib.blake2b(w, digest_size=16).digest() for w in each]
+            made = [pa.array(digests, pa.binary()), pa.array(each, pa.binary()), lists(order_sketches(*shingles).ravel(), SKETCHES)]
+            made += [pa.array(np.diff(shingles[1]), pa.int64()), lists(profiles(*shingles), PROFILE_BINS)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *made], [*kept, *(field.name for field in fields)])
 
     source = docs.select("doc_id", *row_keys(docs), "text")
-    made = [StructField("digest", BinaryType()), StructField("words", BinaryType()), StructField("sketches", ArrayType(LongType()))]
-    return source.mapInArrow(run, StructType([source.schema["doc_id"], source.schema["id_key"], source.schema["text_key"], *made]))
+    return source.mapInArrow(run, StructType([*(source.schema[c] for c in kept), *fields]))
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -167,16 +190,37 @@ def _verified(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return joined.select("a", "b", "words_a", "words_b").mapInArrow(run, "a long, b long")
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Pairs (a, b), a > b, of the nodes (node, sketches) that share a sketch and are worth comparing."""
-    entries = nodes.select("node", F.explode("sketches").alias("sketch"))
-    draws = [F.min_by("node", F.xxhash64("node", "sketch", F.lit(k))) for k in range(CENTRES)]
-    buckets = entries.groupBy("sketch").agg(F.count("*").alias("n"), F.array(*draws).alias("centres")).filter("n > 1")
-    met = checkpoint_table(nodes.sparkSession, entries.join(buckets, "sketch").withColumn("centres", F.when(F.col("n") > SMALL_BUCKET, F.array_distinct("centres"))))
-    large = met.filter(F.col("n") > SMALL_BUCKET).select("node", F.explode("centres").alias("other"))
-    small = met.filter(F.col("n") <= SMALL_BUCKET).groupBy("sketch").agg(F.collect_list("node").alias("members"))
-    small = small.select("members", F.explode("members").alias("node")).select("node", F.explode("members").alias("other")).filter("node > other")
-    return large.filter("node <> other").unionByName(small).select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
+def _first_centre() -> Column:
+    """The node that its whole bucket is compared with: one that the other buckets of its family tend to share."""
+    return F.min_by("node", F.xxhash64("node")).alias("centre")
+
+
+def _ordered(node: str, other: str) -> list[Column]:
+    return [F.greatest(node, other).alias("a"), F.least(node, other).alias("b")]
+
+
+def centre_pairs(entries: DataFrame) -> DataFrame:
+    """Pairs (a, b), a > b, of every node with the first centres of its buckets; `entries` has node and sketch."""
+    buckets = entries.groupBy("sketch").agg(_first_centre(), F.count("*").alias("n")).filter("n > 1")
+    return entries.join(buckets, "sketch").filter("node <> centre").select(*_ordered("node", "centre")).distinct()
+
+
+def open_pairs(entries: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b), a > b, that share a sketch, may be similar, are not yet connected and were not compared as `centre_pairs`.
+
+    `entries` has node, sketch and root, the component that the node is in so far.
+    """
+    facts = [F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"), _first_centre()]
+    buckets = entries.groupBy("sketch").agg(*facts).filter("low < high and n > 2").select("sketch", "n", "centre")
+    met = entries.join(buckets, "sketch").filter("node <> centre").join(nodes.select("node", "size", "profile"), "node")
+    met = checkpoint_table(entries.sparkSession, met.select("sketch", "n", F.struct("node", "root", "size", "profile").alias("one")))
+    large, small = met.filter(F.col("n") > SMALL_BUCKET), met.filter(F.col("n") <= SMALL_BUCKET)
+    draws = [F.min_by("one", F.xxhash64("one.node", "sketch", F.lit(k))) for k in range(CENTRES)]
+    large = large.join(large.groupBy("sketch").agg(F.array_distinct(F.array(*draws)).alias("others")), "sketch")
+    small = small.groupBy("sketch").agg(F.collect_list("one").alias("others")).select(F.explode("others").alias("one"), "others")
+    both = large.select("one", "others").unionByName(small).select("one", F.explode("others").alias("other"))
+    apart = both.filter("one.root <> other.root").filter(may_be_similar(F.col("one"), F.col("other")))
+    return apart.select(*_ordered("one.node", "other.node")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -190,10 +234,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     written = checkpoint_table(spark, _sketched(docs))
-    distinct = written.select("digest", "words", "sketches").dropDuplicates(["digest"])
+    distinct = written.select("digest", "words", "sketches", "size", "profile").dropDuplicates(["digest"])
     nodes = checkpoint_table(spark, distinct.withColumn("node", F.monotonically_increasing_id()))
-    pairs = checkpoint_table(spark, candidate_pairs(nodes.filter(F.length("words") > 0)))
-    roots = connected_components(_verified(pairs, nodes))
+    entries = nodes.filter(F.length("words") > 0).select("node", F.explode("sketches").alias("sketch"))
+    near = checkpoint_table(spark, _verified(checkpoint_table(spark, centre_pairs(entries)), nodes))
+    so_far = entries.join(connected_components(near), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rest = _verified(checkpoint_table(spark, open_pairs(so_far, nodes)), nodes)
+    roots = connected_components(near.unionByName(rest))
     grouped = nodes.select("digest", "node").join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
     members = checkpoint_table(spark, written.select("doc_id", "id_key", "text_key", "digest").join(grouped, "digest").withColumn("row", F.monotonically_increasing_id()))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("absent"), "doc_id", "row")).alias("first")
