@@ -11,6 +11,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -205,3 +206,22 @@ def test_alignment_counts_shingles_in_order():
                 longest[i + 1][j + 1] = longest[i][j] + 1 if x == y else max(longest[i][j + 1], longest[i + 1][j])
         exact = longest[-1][-1] / (len(a) + len(b) - longest[-1][-1])
         assert near_dedup.alignment_similarity(a, b) == (pytest.approx(exact) if exact >= 0.8 else 0)
+
+
+def test_profiles_never_rule_out_a_similar_pair(spark):
+    """Random edits of made-up texts: whatever the alignment accepts, the profile filter lets through."""
+    draw = np.random.default_rng(3)
+    rows = []
+    for edits in [0, 1, 2, 5, 10, 30, 80] * 6:
+        a = draw.integers(1, 60 if edits % 2 else 5000, 200).astype(np.uint32)
+        b = a.copy()
+        b[draw.integers(0, 200, edits)] = draw.integers(1, 5000, edits)
+        shingles, offsets = near_dedup.shingle_hashes(np.concatenate([a, b]), np.array([0, 200, 400]))
+        one, other = near_dedup.profiles(shingles, offsets).reshape(2, -1).tolist()
+        alike = near_dedup.alignment_similarity(shingles[: offsets[1]].tolist(), shingles[offsets[1] :].tolist()) > 0
+        rows.append(((196, one), (196, other), alike))
+    side = "struct<size: long, profile: array<tinyint>>"
+    pairs = spark.createDataFrame(rows, f"a {side}, b {side}, alike boolean")
+    found = pairs.select("alike", near_dedup.may_be_similar(F.col("a"), F.col("b")).alias("passed")).collect()
+    assert all(r.passed for r in found if r.alike) and any(r.alike for r in found)
+    assert not all(r.passed for r in found)
