@@ -58,6 +58,53 @@ def bi_measures(fact: DataFrame, dim_pat: DataFrame, t: Thresholds = DEFAULT) ->
     )
 
 
+SLICERS = ("ventilation_type", "risk_category", "shift", "day_of_stay", "period", "quality_flag")
+NO_FILTER, BLANK = "All", "(Blank)"
+
+
+def bi_measures_any_slicer(star: DataFrame, dim_pat: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
+    """The eight measures for every combination of slicer settings that a fact row passes.
+
+    A slicer is set to one value or to 'All'; a missing attribute is the value
+    '(Blank)'. Fact rows are first reduced to one row per patient and
+    combination of values, and only those are counted under all settings.
+    Monitoring hours follow the two patient slicers; the count of high-risk
+    patients has a risk filter of its own and follows the ventilation type only.
+    """
+
+    def values(names: tuple[str, ...]) -> list[Column]:
+        return [F.coalesce(F.col(c).cast("string"), F.lit(BLANK)).alias(c) for c in names]
+
+    def settings(names: tuple[str, ...]) -> list[Column]:
+        return [F.coalesce(c, F.lit(NO_FILTER)).alias(c) for c in names]
+
+    reduced = star.groupBy("patient_key", *values(SLICERS)).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("spo2").alias("spo2_sum"),
+        F.count("spo2").alias("spo2_n"),
+        F.sum("heart_rate").alias("hr_sum"),
+        F.count("heart_rate").alias("hr_n"),
+        F.count_if(F.col("hypoxemia") == 1).alias("low"),
+        F.count_if(F.col("tachypnea") == 1).alias("fast"),
+        F.count_if(F.coalesce("spo2", F.lit(0.0)) < t.spo2_target).alias("below"),
+    )
+    fact = reduced.cube(*SLICERS).agg(
+        F.try_divide(F.sum("spo2_sum"), F.sum("spo2_n")).alias("avg_spo2"),
+        safe_pct(F.sum("low"), F.sum("n")).alias("hypoxemia_pct"),
+        F.count_distinct("patient_key").alias("patient_count"),
+        F.sum("below").alias("below_target"),
+        safe_pct(F.sum("fast"), F.sum("n")).alias("tachypnea_pct"),
+        F.try_divide(F.sum("hr_sum"), F.sum("hr_n")).alias("avg_heart_rate"),
+    )
+    fact = fact.withColumns(dict(zip(SLICERS, settings(SLICERS), strict=True)))
+    patients = dim_pat.select("patient_key", "monitoring_hours", *values(SLICERS[:2]))
+    hours = patients.cube(*SLICERS[:2]).agg(F.sum("monitoring_hours").alias("monitoring_hours")).select(*settings(SLICERS[:2]), "monitoring_hours")
+    high = patients.where("risk_category = 'High'").cube(SLICERS[0]).agg(F.count_distinct("patient_key").alias("high_risk_count"))
+    high = high.select(*settings(SLICERS[:1]), "high_risk_count")
+    joined = fact.join(hours, [*SLICERS[:2]], "left").join(high, SLICERS[0], "left")
+    return joined.withColumn("high_risk_count", F.coalesce("high_risk_count", F.lit(0))).select(*SLICERS, *MEASURE_COLUMNS)
+
+
 def bi_measures_by_slice(star: DataFrame, dim_pat: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
     """Measures per (ventilation_type, shift, is_valid_for_analysis) slice of the star join.
 

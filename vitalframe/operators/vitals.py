@@ -180,7 +180,7 @@ def build_vitals(
         F.count(F.lit(1)).alias("_rows"), F.max("_vent").alias("_invasive")
     ).join(records.select("record_id", "subject_id", "record_name"), "record_id")
     by_subject = Window.partitionBy("subject_id")
-    earlier = by_subject.orderBy("record_name").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = by_subject.orderBy("record_name", "record_id").rowsBetween(Window.unboundedPreceding, -1)
     per_record = per_record.select(
         "record_id",
         "subject_id",

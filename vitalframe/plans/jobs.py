@@ -19,8 +19,9 @@ from ..operators import reports as R
 from ..operators import star as S
 from ..operators import stats as ST
 from ..operators import summary as SU
+from ..operators import timelines as TL
 from ..operators import vitals as V
-from ..params import DEFAULT, Thresholds
+from ..params import DEFAULT, VITALS_COLUMNS, Thresholds
 from ..session import output_root
 from ..sources import extract as X
 from ..sources import numerics_files as NF
@@ -170,10 +171,30 @@ def ingest_numerics_files(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded, rejects = NF.ingest_numerics_files(T.header_files(spark, data_dir), T.signal_files(spark, data_dir))
     out = _out(spark, "ingest_numerics_files", data_dir)
     write_table(rejects, f"{out}/ingest_rejects")
-    write_table(decoded, f"{out}/numerics_long")
+    write_table(decoded.drop("path"), f"{out}/numerics_long")
     return spark.read.parquet(f"{out}/numerics_long")
 
 
+def vitals_from_files(spark: SparkSession, header_files: DataFrame, signal_files: DataFrame, labels: DataFrame, out: str) -> DataFrame:
+    """From the files of a monitor export to saved vitals, patient summary and rejects under `out`.
+
+    The files come from a table or from `numerics_files.read_export_folder`.
+    """
+    decoded, rejects = NF.ingest_numerics_files(header_files, signal_files)
+    write_table(rejects, f"{out}/ingest_rejects")
+    # Decoded once; the build reads its samples twice.
+    samples, records = NF.record_samples(checkpoint_table(spark, decoded), header_files)
+    vitals = V.build_vitals(samples, records, labels).withColumnRenamed("record_id", "path")
+    return EXP.save_vitals_and_summary(spark, vitals, out)
+
+
+def build_vitals_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vitals of the listed record files."""
+    out = _out(spark, "build_vitals_from_files", data_dir)
+    vitals = vitals_from_files(spark, T.header_files(spark, data_dir), T.signal_files(spark, data_dir), T.support_labels(spark, data_dir), out)
+    return vitals.select("path", *[c for c in VITALS_COLUMNS if c != "record_id"])
+
+
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     _, rejects = NF.ingest_numerics_files(T.header_files(spark, data_dir), T.signal_files(spark, data_dir))
     return rejects
@@ -327,6 +348,38 @@ def export_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return EXP.written_tables(written)
 
 
+def export_saved_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star export from saved vitals alone, here a loaded extract; returns the written fact table."""
+    out = _out(spark, "export_saved_vitals", data_dir)
+    written = EXP.write_star(spark, checkpoint_table(spark, X.extract_vitals(loaded_extract_of(spark, data_dir))), out)
+    EXP.write_manifest(spark, written, out)
+    return written["fact_vitals"]
+
+
+def bi_measures_any_slicer(spark: SparkSession, data_dir: str) -> DataFrame:
+    star, tables = star_join_of(spark, data_dir)
+    return M.bi_measures_any_slicer(star, tables["dim_patient"])
+
+
+def hypoxemia_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TL.hypoxemia_episodes(vitals_of(spark, data_dir))
+
+
+def patient_minute_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One timeline per patient; records without a start time are listed in a table of their own."""
+    records = T.records(spark, data_dir)
+    write_table(TL.records_without_start(records), f"{_out(spark, 'patient_minute_timeline', data_dir)}/records_without_start")
+    return TL.patient_minute_timeline(vitals_of(spark, data_dir), records)
+
+
+def hourly_vitals_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TL.hourly_vitals_by_support(vitals_of(spark, data_dir))
+
+
+def subject_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return REG.subject_attribute_history(T.subjects(spark, data_dir))
+
+
 def bi_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     s = star_of(spark, data_dir)
     return M.bi_measures(s["fact_vitals"], s["dim_patient"])

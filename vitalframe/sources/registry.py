@@ -7,7 +7,7 @@ is split into batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import strip_blanks
@@ -59,6 +59,29 @@ def merge_subject_attributes(spark: SparkSession, path: str, subjects: DataFrame
     return upsert(spark, path, normalise_attributes(subjects, t), reduce_latest_attributes)
 
 
+def subject_attribute_history(subjects: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
+    """The periods in which a subject's age, gender and outcome stayed the same.
+
+    Of several states at one time the one counts that `latest_subject_attributes`
+    would take. The result does not depend on the order of the feed.
+    """
+    rows = normalise_attributes(subjects, t).where(F.col("subject_id").isNotNull())
+    ranked = [c for name in ("outcome", "gender", "age") for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
+    states = rows.groupBy("subject_id", "updated_at").agg(F.min(F.struct(*ranked)).alias("state"))
+    over_time = Window.partitionBy("subject_id").orderBy("updated_at")
+    starts = states.withColumn("_before", F.lag("state").over(over_time)).where(~F.col("state").eqNullSafe(F.col("_before")))
+    valid_to = F.lead("updated_at").over(over_time)
+    return starts.select(
+        "subject_id",
+        F.col("updated_at").alias("valid_from"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
+        "state.age",
+        "state.gender",
+        "state.outcome",
+    )
+
+
 LABEL_STATE_COLUMNS = ("subject_id", "label_id", "recorded_at", "support_type")
 
 
@@ -103,3 +126,21 @@ SELECT subject_id, age, gender, outcome, admitted_at, updated_at FROM (
     FROM subjects WHERE subject_id IS NOT NULL)
 ) WHERE rn = 1
 """
+
+# DuckDB statement of the attribute periods.
+SUBJECT_ATTRIBUTE_HISTORY_SQL = f"""
+WITH typed AS (
+  SELECT subject_id, updated_at, CASE WHEN age <= {DEFAULT.max_age} THEN age END AS age,
+    CASE upper(regexp_replace(gender, '^\\s+|\\s+$', '', 'g')) WHEN 'M' THEN 'M' WHEN 'F' THEN 'F' END AS gender,
+    CASE lower(regexp_replace(outcome, '^\\s+|\\s+$', '', 'g')) WHEN 'survived' THEN 'Survived' WHEN 'died' THEN 'Died' END AS outcome
+  FROM subjects WHERE subject_id IS NOT NULL),
+states AS (
+  SELECT * FROM typed QUALIFY row_number() OVER (PARTITION BY subject_id, updated_at
+    ORDER BY outcome ASC NULLS LAST, gender ASC NULLS LAST, age ASC NULLS LAST) = 1),
+changes AS (
+  SELECT * FROM states WINDOW w AS (PARTITION BY subject_id ORDER BY updated_at)
+  QUALIFY row_number() OVER w = 1 OR age IS DISTINCT FROM lag(age) OVER w
+    OR gender IS DISTINCT FROM lag(gender) OVER w OR outcome IS DISTINCT FROM lag(outcome) OVER w)
+SELECT subject_id, updated_at AS valid_from, lead(updated_at) OVER v AS valid_to, lead(updated_at) OVER v IS NULL AS is_current, age, gender, outcome
+FROM changes WINDOW v AS (PARTITION BY subject_id ORDER BY updated_at)
+"""
