@@ -80,6 +80,18 @@ def test_near_copies_share_a_group_and_others_do_not(docs, none):
     assert near_dedup.near_duplicate_groups(none).count() == 0
 
 
+def test_twins_within_a_large_family_of_pages_are_found(spark):
+    """Made-up pages of which 85% is one template: only a page's twin is similar enough, whatever else shares its sketches."""
+    draw = np.random.default_rng(5)
+    template, rows = [f"t{i}" for i in range(425)], []
+    for page in range(300):
+        own = [f"w{x}" for x in draw.integers(0, 10**9, 75)]
+        twin = [f"{w}x" if i % 7 == 3 and i < 63 else w for i, w in enumerate(own)]
+        rows += [(2 * page, " ".join(template + own)), (2 * page + 1, " ".join(template + twin))]
+    got = near_dedup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.group_id, r.group_size) for r in got} == {i: (i - i % 2, 2) for i in range(600)}
+
+
 def test_pieces_tile_the_sequences(docs, none):
     from tokenizers import Tokenizer
 

@@ -31,9 +31,11 @@ SHINGLE_WORDS, LEAST_SIMILARITY = 5, 0.8
 #: 1 - (1 - 0.8 ** 3) ** 16 = 0.99999.
 SKETCHES, SHINGLES_EACH = 16, 3
 #: All texts of a bucket are compared with one of them. Where that leaves texts unconnected, a bucket of at most
-#: SMALL_BUCKET different texts is compared pair by pair; in a larger one every text is compared with CENTRES others,
-#: which differ from sketch to sketch, so the work stays in proportion to the bucket.
+#: SMALL_BUCKET different texts is compared pair by pair; in a larger one every text is first compared with CENTRES
+#: others, which connects most of a family cheaply, and what is still apart is matched exactly by rare shingles.
 SMALL_BUCKET, CENTRES = 24, 8
+#: Bins that count shingles by hash to tell rare from common ones. Any count gives the same pairs; more bins save work.
+RARITY_BINS = 1 << 20
 #: Bins of a text's profile, which counts its shingles by hash; a bin stops at 127.
 PROFILE_BINS = 128
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -76,6 +78,18 @@ def shingle_hashes(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return out, np.concatenate([[0], np.cumsum(counts)])
 
 
+def label_repeats(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Hashes of shingles together with how often each has occurred before in its text."""
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    order = np.lexsort((shingles, owner))
+    new = np.ones(len(order), bool)
+    new[1:] = (shingles[order][1:] != shingles[order][:-1]) | (owner[order][1:] != owner[order][:-1])
+    first = np.flatnonzero(new)
+    occurrence = np.empty(len(order), U64)
+    occurrence[order] = (np.arange(len(order)) - np.repeat(first, np.diff(first, append=len(order)))).astype(U64)
+    return _mix(shingles + occurrence * U64(0x9E3779B97F4A7C15))
+
+
 def order_sketches(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """SKETCHES numbers per text; a text without words has zeros."""
     rows, n = len(offsets) - 1, np.diff(offsets)
@@ -84,14 +98,7 @@ def order_sketches(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     if not len(full):
         return out
     n, starts = n[full], offsets[:-1][full]
-    owner = np.repeat(np.arange(len(full)), n)
-    order = np.lexsort((shingles, owner))
-    new = np.ones(len(order), bool)
-    new[1:] = (shingles[order][1:] != shingles[order][:-1]) | (owner[order][1:] != owner[order][:-1])
-    first = np.flatnonzero(new)
-    occurrence = np.empty(len(order), U64)
-    occurrence[order] = (np.arange(len(order)) - np.repeat(first, np.diff(first, append=len(order)))).astype(U64)
-    labelled = _mix(shingles + occurrence * U64(0x9E3779B97F4A7C15))
+    owner, labelled = np.repeat(np.arange(len(full)), n), label_repeats(shingles, offsets)
     largest = U64(0xFFFFFFFFFFFFFFFF)
     for s in range(SKETCHES):
         values = (labelled ^ U64(0x5851F42D4C957F2D * (s + 1) % 2**64)) * U64(0xD6E8FEB86659FD93)
@@ -170,13 +177,18 @@ def _sketched(docs: DataFrame) -> DataFrame:
     return source.mapInArrow(run, StructType([*(source.schema[c] for c in kept), *fields]))
 
 
+def _shingles_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of texts given as the bytes of their word hashes, and each text's offset in them."""
+    data = [w.as_py() for w in column]
+    return shingle_hashes(np.frombuffer(b"".join(data), np.uint32), np.cumsum([0, *(len(d) // 4 for d in data)]))
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs (a, b) of nodes that are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def shingles(column: pa.Array) -> list[list[int]]:
-            data = [w.as_py() for w in column]
-            flat, offsets = shingle_hashes(np.frombuffer(b"".join(data), np.uint32), np.cumsum([0, *(len(d) // 4 for d in data)]))
+            flat, offsets = _shingles_of(column)
             return [flat[i:j].tolist() for i, j in zip(offsets[:-1], offsets[1:], strict=True)]
 
         for whole in batches:
@@ -223,6 +235,83 @@ def open_pairs(entries: DataFrame, nodes: DataFrame) -> DataFrame:
     return apart.select(*_ordered("one.node", "other.node")).distinct()
 
 
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many labelled shingles of all `texts` fall in each of RARITY_BINS."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(RARITY_BINS, np.int64)
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                labelled = label_repeats(*_shingles_of(batch.column("words").slice(start, 500)))
+                counts += np.bincount((labelled % U64(RARITY_BINS)).astype(np.int64), minlength=RARITY_BINS)
+        if counts.any():
+            yield pa.RecordBatch.from_pydict({"counts": pa.array([counts.tobytes()], pa.binary())})
+
+    parts = texts.select("words").mapInArrow(run, "counts binary").rdd.map(lambda row: np.frombuffer(row["counts"], np.int64))
+    return parts.treeAggregate(np.zeros(RARITY_BINS, np.int64), np.add, np.add)
+
+
+def rare_shingles(texts: DataFrame) -> DataFrame:
+    """The rarest shingles of each text, of which two similar texts share one at least: shingle and its place by rarity.
+
+    `texts` has node, root, family, size and words. Similar texts share
+    LEAST_SIMILARITY of either one's shingles, so the first that they share, in
+    any order common to all texts, comes before that many others. With rare
+    ones first, what a whole family has in common is hardly ever among them.
+    """
+    kept = ["node", "root", "family", "size"]
+    counts = texts.sparkSession.sparkContext.broadcast(_shingle_counts(texts))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, len(whole), 500):
+                batch = whole.slice(start, 500)
+                shingles, offsets = _shingles_of(batch.column("words"))
+                labelled, n = label_repeats(shingles, offsets), np.diff(offsets)
+                owner, seen = np.repeat(np.arange(len(n)), n), counts.value[(labelled % U64(RARITY_BINS)).astype(np.int64)]
+                order = np.lexsort((labelled, seen, owner))
+                place = np.arange(len(order)) - np.repeat(offsets[:-1], n)
+                # A shingle that was counted once is in no other text.
+                use = (place <= np.repeat(n * (1 - LEAST_SIMILARITY) + 1e-6, n)) & (seen[order] > 1)
+                rows = batch.select(kept).take(pa.array(owner[use]))
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(labelled[order][use].view(np.int64)), pa.array(place[use])], [*kept, "shingle", "place"])
+
+    return texts.select(*kept, "words").mapInArrow(run, ", ".join(f"{c} long" for c in [*kept, "shingle", "place"]))
+
+
+def crowded_pairs(entries: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b), a > b, that are not yet connected and may be similar: all of those in buckets of over SMALL_BUCKET texts.
+
+    `entries` is as for `open_pairs`. Two texts meet at a rare shingle that both
+    have, if enough shingles follow it in both. Texts of the largest component
+    at a shingle only meet those outside it, so a family that is connected but
+    for a few texts makes no more pairs than these few need.
+    """
+    spark = entries.sparkSession
+    buckets = entries.groupBy("sketch").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    crowded = entries.join(buckets.filter(f"low < high and n > {SMALL_BUCKET}").select("sketch"), "sketch").select("node", "root").distinct()
+    crowded = checkpoint_table(spark, crowded)
+    families = crowded.groupBy("root").agg(F.count("*").alias("family"))
+    texts = checkpoint_table(spark, crowded.join(families, "root").join(nodes.select("node", "size", "words"), "node"))
+    rare = checkpoint_table(spark, rare_shingles(texts))
+    shared = rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max(F.struct("family", "root"))["root"].alias("main"))
+    met = rare.join(shared.filter("low < high").select("shingle", "main"), "shingle").withColumn("outside", F.col("root") != F.col("main"))
+    text = F.struct("size", "node", "root", "place")
+    overlap = LEAST_SIMILARITY / (1 + LEAST_SIMILARITY)
+    # The shorter text of a similar pair has the shingle among still fewer.
+    shorter = met.filter(F.col("place") <= F.col("size") * (1 - 2 * overlap) + 1e-6).select("shingle", (~F.col("outside")).alias("outsiders"), text.alias("one"))
+    longer = met.select("shingle", F.explode(F.when(F.col("outside"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))).alias("outsiders"), text.alias("other"))
+    follow = F.least(F.col("one.size") - F.col("one.place"), F.col("other.size") - F.col("other.place"))
+    enough = follow >= (F.col("one.size") + F.col("other.size")) * overlap - 1e-6
+    in_order = (F.col("one.size") < F.col("other.size")) | ((F.col("one.size") == F.col("other.size")) & (F.col("one.node") < F.col("other.node")))
+    same = (F.col("s.shingle") == F.col("l.shingle")) & (F.col("s.outsiders") == F.col("l.outsiders"))
+    pairs = shorter.alias("s").join(longer.alias("l"), same & (F.col("one.root") != F.col("other.root")) & in_order & enough)
+    pairs = pairs.select(*_ordered("one.node", "other.node")).distinct()
+    described = nodes.select("node", F.struct("size", "profile").alias("text"))
+    pairs = pairs.join(described.toDF("a", "text_a"), "a").join(described.toDF("b", "text_b"), "b")
+    return pairs.filter(may_be_similar(F.col("text_a"), F.col("text_b"))).select("a", "b")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per row of `docs`: doc_id, group_id, group_size, kept and the row's keys.
 
@@ -238,9 +327,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     nodes = checkpoint_table(spark, distinct.withColumn("node", F.monotonically_increasing_id()))
     entries = nodes.filter(F.length("words") > 0).select("node", F.explode("sketches").alias("sketch"))
     near = checkpoint_table(spark, _verified(checkpoint_table(spark, centre_pairs(entries)), nodes))
-    so_far = entries.join(connected_components(near), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rest = _verified(checkpoint_table(spark, open_pairs(so_far, nodes)), nodes)
-    roots = connected_components(near.unionByName(rest))
+    roots = connected_components(near)
+    for further_pairs in (open_pairs, crowded_pairs):
+        so_far = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        links = _verified(checkpoint_table(spark, further_pairs(so_far, nodes)), nodes)
+        roots = connected_components(roots.toDF("a", "b").unionByName(links))
     grouped = nodes.select("digest", "node").join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
     members = checkpoint_table(spark, written.select("doc_id", "id_key", "text_key", "digest").join(grouped, "digest").withColumn("row", F.monotonically_increasing_id()))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("absent"), "doc_id", "row")).alias("first")
