@@ -12,6 +12,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +81,14 @@ def test_near_copies_share_a_group_and_others_do_not(docs, none):
     assert near_dedup.near_duplicate_groups(none).count() == 0
 
 
+def test_words_of_punctuation_alone_tell_texts_apart():
+    texts = ["***", "???", "a + b", "a - b", "a b", "(A) b!", ""]
+    flat, offsets = near_dedup.word_hashes(pa.array(texts, pa.large_string()))
+    words_of = [tuple(flat[i:j]) for i, j in zip(offsets[:-1], offsets[1:], strict=True)]
+    assert [len(w) for w in words_of] == [1, 1, 3, 3, 2, 2, 0]
+    assert words_of[4] == words_of[5] and len(set(words_of)) == len(texts) - 1
+
+
 def test_twins_within_a_large_family_of_pages_are_found(spark):
     """Made-up pages of which 85% is one template: only a page's twin is similar enough, whatever else shares its sketches."""
     draw = np.random.default_rng(5)

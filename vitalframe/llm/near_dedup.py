@@ -52,16 +52,14 @@ def _mix(x: np.ndarray) -> np.ndarray:
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """32-bit hashes of all words, and each text's offset in them.
 
-    Case and the punctuation around a word do not count; what is punctuation
-    alone is no word.
+    Case and the punctuation around a word do not count; a word that is
+    punctuation alone stays as it is.
     """
     codes, distinct, offsets = words.split_words(texts)
-    plain = pc.utf8_trim(pc.utf8_lower(distinct), characters=PUNCTUATION)
+    trimmed = pc.utf8_trim(pc.utf8_lower(distinct), characters=PUNCTUATION)
+    plain = pc.if_else(pc.equal(pc.binary_length(trimmed), 0), distinct, trimmed)
     hashes = (pd.util.hash_array(plain.to_numpy(zero_copy_only=False), categorize=False) >> U64(32)).astype(np.uint32)
-    hashes = np.where(pc.binary_length(plain).to_numpy(zero_copy_only=False) > 0, np.maximum(hashes, 1), 0).astype(np.uint32)
-    flat = hashes[codes] if len(codes) else np.zeros(0, np.uint32)
-    real = flat > 0
-    return flat[real], np.concatenate([[0], np.cumsum(real)])[offsets]
+    return hashes[codes] if len(codes) else np.zeros(0, np.uint32), offsets
 
 
 def shingle_hashes(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
