@@ -191,6 +191,25 @@ def test_quality_counts(docs, none):
     assert tokeniser_quality.judge_documents(none, path).count() == 0
 
 
+def test_documents_are_held_against_their_own_language(spark):
+    """Made-up languages: the rarer ones split into shorter tokens than the common one, at every length."""
+    rng = random.Random(4)
+    common = "people water house little between country another school together important children mountain question world family".split()
+    common = [a + b for a in common for b in ("", "s", "ly", "ing", "ed")]
+    rare = ["".join(rng.choice("bcdfgjklmnpqrtvxz") for _ in range(rng.randrange(4, 9))) for _ in range(75)]
+
+    def texts(vocabulary, n, length):
+        return [" ".join(rng.choice(vocabulary) for _ in range(length + rng.randrange(20))) for _ in range(n)]
+
+    groups = [("common", texts(common, 150, 70) + texts(common, 150, 140)), ("rare", texts(rare, 80, 70)), ("rare", texts(rare, 10, 140)), ("tiny", texts(rare, 5, 140))]
+    groups.append(("rare", [" ".join(chr(0x2500 + rng.randrange(250)) * 3 for _ in range(140))]))
+    rows = [(k, text, lang) for k, (lang, of) in enumerate(groups) for text in of]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], tokeniser_quality.VOCABULARY)
+    judged = tokeniser_quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), path)
+    kept = {r.doc_id: r.share for r in judged.groupBy("doc_id").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[0] > 0.97 and kept[1] > 0.95 and kept[2] == kept[3] == 1 and kept[4] == 0
+
+
 def test_repeated_passages_are_removed_byte_for_byte(docs, none):
     length, texts = 60, [(r[1] or "").encode() for r in corpus()]
     seen = collections.Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))

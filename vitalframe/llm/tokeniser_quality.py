@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
@@ -119,11 +119,22 @@ def measure_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 #: A document is rejected where one measure is ONE_OFF standard deviations on the wrong side of what is usual,
 #: or where characters per token and entropy together are BOTH_OFF.
 ONE_OFF, BOTH_OFF = 4.0, 3.2
-#: Smallest group with bands of its own: so many documents, and this share of all, which bounds the bands' number.
-GROUP_ROWS, GROUP_SHARE = 50, 1e-4
+#: Documents in the smallest group with bands of its own, however large the table is.
+GROUP_ROWS = 50
 
 
-def _bands(measured: DataFrame, by: Sequence[str], least: float, name: str) -> DataFrame:
+def _length_trend(usable: DataFrame) -> Column:
+    """How entropy_share changes with length_class: the mean step from each class to the next within a language, added up."""
+    middles = usable.groupBy("language", "length_class").agg(F.percentile_approx("entropy_share", 0.5, 1000).alias("middle"), F.count("*").alias("n"))
+    shorter = middles.select("language", (F.col("length_class") + 1).alias("length_class"), F.col("middle").alias("before"), F.col("n").alias("n_before"))
+    weight = F.least("n", "n_before")
+    step = F.sum((F.col("middle") - F.col("before")) * weight) / F.sum(weight)
+    steps = dict(middles.join(shorter, ["language", "length_class"]).groupBy("length_class").agg(step).collect())  # at most 63 lengths
+    levels = np.cumsum([steps.get(k, 0.0) for k in range(64)]).tolist()
+    return F.element_at(F.array(*map(F.lit, levels)), F.col("length_class") + 1)
+
+
+def _bands(measured: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """Middle and robust spread of each token measure, for each group that is large enough."""
 
     def band(column: str, floor: float):
@@ -131,7 +142,8 @@ def _bands(measured: DataFrame, by: Sequence[str], least: float, name: str) -> D
         return F.struct(middle.alias("middle"), F.greatest((high - low) / 1.349, F.lit(floor)).alias("spread")).alias(column)
 
     grouped = measured.groupBy(*by).agg(band("chars_per_token", 0.02), band("entropy_share", 0.01), band("byte_share", 0.02), F.count("*").alias("n"))
-    return grouped.filter(F.col("n") >= least).select(*by, F.struct("chars_per_token", "entropy_share", "byte_share").alias(name))
+    bands = grouped.filter(F.col("n") >= GROUP_ROWS).select(*by, F.struct("chars_per_token", "entropy_share", "byte_share").alias(name))
+    return checkpoint_table(measured.sparkSession, bands)  # so that the join knows its size
 
 
 def judge_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -141,8 +153,10 @@ def judge_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     more than MOST_REPEATED_PERCENT of them in repeated passages. The others are
     held against the bands of their language and length (powers of two), taken
     from all documents that pass the base rules, copies counted once; a group
-    too small for bands of its own uses those of its length alone. A missing
-    text is an empty one, a missing language a language of its own.
+    too small for bands of its own uses those of its language over all lengths,
+    with entropy corrected for length. In a language too small for these, only
+    the base rules reject. A missing text is an empty one, a missing language a
+    language of its own.
     """
     measured = checkpoint_table(
         docs.sparkSession,
@@ -152,9 +166,12 @@ def judge_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))),
     )
     usable = measured.filter(~F.col("base_failed")).select("language", "length_class", "n_words", "chars_per_token", "byte_share", "entropy_share").distinct()
-    own = _bands(usable, ["language", "length_class"], max(GROUP_ROWS, GROUP_SHARE * measured.count()), "own")
-    shared = _bands(usable, ["length_class"], 0, "shared")  # at most 63 lengths
-    joined = measured.join(F.broadcast(own), ["language", "length_class"], "left").join(F.broadcast(shared), "length_class", "left").withColumn("band", F.coalesce("own", "shared"))
+    trend = _length_trend(usable)
+    own = _bands(usable, ["language", "length_class"], "own")
+    overall = _bands(usable.withColumn("entropy_share", F.col("entropy_share") - trend), ["language"], "overall")
+    joined = measured.join(own, ["language", "length_class"], "left").join(overall, "language", "left")
+    at_length = F.col("overall").withField("entropy_share.middle", F.col("overall.entropy_share.middle") + trend)
+    joined = joined.withColumn("band", F.coalesce("own", at_length))
 
     def below(column: str):
         return (F.col(f"band.{column}.middle") - F.col(column)) / F.col(f"band.{column}.spread")
