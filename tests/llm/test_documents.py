@@ -175,6 +175,17 @@ def test_personal_data_spans(docs, none):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+def test_looser_forms_of_personal_data_are_added(spark):
+    """Invented addresses and numbers: strict ones to learn from, then looser ones, and numbers that are no one's."""
+    rng = random.Random(6)
+    rows = [(i, f"please write to user{i}@mail{i % 9}.example.org or call +49 {rng.randrange(20, 90)} {rng.randrange(10**6, 10**7)} today") for i in range(400)]
+    loose = {1000: ("write to jane [at] example [dot] org today", "jane [at] example [dot] org"), 1001: ("or call 49 30 7654321 today", "49 30 7654321")}
+    others = {1002: "the key is f3a49307654321bc now", 1003: "your order no. 49307654321 was sent", 1004: "we meet @ noon. Then we go"}
+    texts = {k: v[0] for k, v in loose.items()} | others
+    got = {r.doc_id: r for r in personal_data.find_personal_data(spark.createDataFrame(rows + list(texts.items()), "doc_id long, text string")).collect()}
+    assert {i: [texts[i][s.start : s.end] for s in got[i].spans] for i in texts} == {i: [v[1]] for i, v in loose.items()} | {i: [] for i in others}
+
+
 def test_quality_counts(docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], tokeniser_quality.VOCABULARY)
     text = dict((r[0], r[1]) for r in corpus())
