@@ -92,7 +92,7 @@ def test_rolling_variability_matches_brute_force_across_records(spark):
     expected = [None, None, 1.414214, 4.725816, 46.825919, 46.825919, 46.825919, 42.186491, 38.676436, 35.909277, 35.683129, 33.672530]
     recs = spark.createDataFrame([(1, "p1", "p1-a", ["SpO2"]), (2, "p1", "p1-b", ["SpO2"])], REC_SCHEMA)
     rows = [(1 if i < 5 else 2, i if i < 5 else i - 5, None, [None if v is None else float(v)]) for i, v in enumerate(spo2)]
-    out = V.build_vitals(_samples(spark, rows), recs, _no_labels(spark), block_rows=16).orderBy("record_name", "minutes")
+    out = V.build_vitals(_samples(spark, rows), recs, _no_labels(spark)).orderBy("record_name", "minutes")
     got = [r.spo2_variability for r in out.collect()]
     for g, e in zip(got, expected):
         assert (g is None and e is None) or abs(g - e) < 1e-6
@@ -325,7 +325,7 @@ def test_result_does_not_depend_on_partitioning(spark, sf0001):
 
     smp = T.samples(spark, sf0001)
     a = VV.build_vitals(smp, T.records(spark, sf0001), T.support_labels(spark, sf0001))
-    b = VV.build_vitals(smp.repartition(13).orderBy(F.rand(3)), T.records(spark, sf0001), T.support_labels(spark, sf0001), block_rows=37)
+    b = VV.build_vitals(smp.repartition(13).orderBy(F.rand(3)), T.records(spark, sf0001), T.support_labels(spark, sf0001))
     cols = [c for c in a.columns if c != "spo2_variability"]
     assert a.select(cols).exceptAll(b.select(cols)).count() == 0
     va = {(r.record_id, r.minutes): r.spo2_variability for r in a.collect()}

@@ -60,6 +60,5 @@ def test_random_tables_build_like_sql(spark, tmp_path_factory, tables):
         spark.read.parquet(table_path(folder, "numerics_samples")),
         spark.read.parquet(table_path(folder, "numerics_records")),
         spark.read.parquet(table_path(folder, "support_labels")),
-        block_rows=12,
     ).toPandas()
     assert_frames_match(got, duck(folder, BUILD_VITALS_SQL))

@@ -6,13 +6,12 @@ cuts at the horizon, picks the canonical channels by label, absorbs replayed
 samples, derives the respiratory flags, the rolling SpO2 variability and the
 respiratory support class of the subject.
 
-Shuffle plan: samples are hash-partitioned once on `record_id` (a record holds
-at most one horizon of samples, so no partition is hot); deduplication, the
-position within the record and a per-record summary all run in that
-partitioning. The per-record summary is small and carries everything that
-crosses records (position offsets, the support class). The rolling window is
-then shuffled on `(subject_id, block)` so a long-stay subject is spread over
-many tasks.
+Shuffle plan: the feed is scanned once and hash-partitioned once, on
+`record_id` (a record holds at most one horizon of samples, so no partition is
+hot). Deduplication, the position within the record and the rolling variability
+run in that partitioning. What crosses records goes through a table with one
+row per record: the last readings before the record, which the frames of its
+first rows reach back to, and the support class of the subject.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import flag, nan_to_null, normalise_label
 from ..params import DEFAULT, INVASIVE, NON_INVASIVE, STANDARD_COLUMNS, VITALS_COLUMNS, Thresholds
-from .windows import rolling_sample_std
 
 
 def _slot_names(t: Thresholds) -> dict[str, str]:
@@ -159,51 +157,78 @@ def _with_class(per_subject: DataFrame, current_labels: DataFrame) -> DataFrame:
     )
 
 
-def build_vitals(
-    samples: DataFrame,
-    records: DataFrame,
-    labels: DataFrame,
-    t: Thresholds = DEFAULT,
-    block_rows: int = 8192,
-) -> DataFrame:
-    """The saved vitals table: one row per (record_id, minutes) within the horizon."""
-    std = standardize_samples(samples, records, t)
-    dedup = dedupe_samples(std)
+def _record_edges(dedup: DataFrame, reach: int) -> DataFrame:
+    """One row per record: whether it has a ventilator reading, and the SpO2 of its first and last `reach` rows.
+
+    The aggregates take whole rows, so that this branch needs the same columns
+    as the vitals themselves and Spark shuffles the feed once for both.
+    """
+    row = F.struct("_pos_in_record", *[c for c in dedup.columns if c != "_pos_in_record"])
+    sized = dedup.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy("record_id")))
+
+    def spo2_where(edge: Column) -> Column:
+        return F.transform(F.array_sort(F.collect_list(F.when(edge, row))), lambda r: r["spo2"])
+
+    return sized.groupBy("record_id").agg(
+        F.first("subject_id").alias("subject_id"),
+        F.first("record_name").alias("record_name"),
+        F.max("_vent").alias("_invasive"),
+        spo2_where(F.col("_pos_in_record") < reach).alias("_head"),
+        spo2_where(F.col("_pos_in_record") >= F.col("_rows") - reach).alias("_tail"),
+    )
+
+
+def _last(values: Column, n: Column) -> Column:
+    start = F.greatest(F.size(values) - n, F.lit(0))
+    return F.slice(values, start + 1, F.size(values) - start)
+
+
+def _sample_std(values: Column) -> Column:
+    present = F.filter(values, lambda v: v.isNotNull())
+    n = F.size(present)
+    mean = F.aggregate(present, F.lit(0.0), lambda total, v: total + v) / n
+    squares = F.aggregate(F.transform(present, lambda v: (v - mean) * (v - mean)), F.lit(0.0), lambda total, v: total + v)
+    return F.when(n > 1, F.sqrt(squares / (n - 1)))
 
-    # Per-record summary from a narrow pass: distinct minutes and whether a
-    # ventilator channel carries a reading. Only (record_id, minutes, flag) is
-    # shuffled here, pre-reduced per task; the wide sample rows are shuffled once.
-    vent = F.col("peep").isNotNull() | F.col("tidal_volume").isNotNull()
-    # The flag of the kept (earliest) delivery, as in `dedupe_samples`.
-    per_minute = std.groupBy("record_id", "minutes").agg(F.min_by(vent, "received_at").alias("_vent"))
-    per_record = per_minute.groupBy("record_id").agg(
-        F.count(F.lit(1)).alias("_rows"), F.max("_vent").alias("_invasive")
-    ).join(records.select("record_id", "subject_id", "record_name"), "record_id")
+
+def record_context(edges: DataFrame, labels: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
+    """What the rows of each record need from outside it: the variability at its first rows, and the subject's class.
+
+    The frames of the first rows reach back into the subject's records before.
+    `edges` has one row per record, so a subject is as many rows as it has records.
+    """
+    reach = t.rolling_rows - 1
     by_subject = Window.partitionBy("subject_id")
-    earlier = by_subject.orderBy("record_name", "record_id").rowsBetween(Window.unboundedPreceding, -1)
-    per_record = per_record.select(
+    # Every record has a row at least, so `reach` records hold all that a frame can reach.
+    before = by_subject.orderBy("record_name", "record_id").rowsBetween(-reach, -1)
+    context = edges.select(
         "record_id",
         "subject_id",
-        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
+        "_head",
+        F.flatten(F.collect_list("_tail").over(before)).alias("_before"),
         F.max("_invasive").over(by_subject).alias("invasive_signal"),
     )
-    per_record = _with_class(per_record, current_support_labels(labels)).select(
-        "record_id", "_offset", "ventilation_type"
-    )
+    frames = F.transform("_head", lambda _, i: F.concat(_last(F.col("_before"), reach - i), F.slice("_head", F.lit(1), i + 1)))
+    opening = F.transform(frames, _sample_std).alias("_opening")
+    return _with_class(context, current_support_labels(labels)).select("record_id", opening, "ventilation_type")
 
-    positioned = dedup.join(per_record, "record_id", "inner").withColumn(
-        "_pos", F.col("_offset") + F.col("_pos_in_record")
-    )
-    rolled = rolling_sample_std(
-        positioned,
-        ["subject_id"],
-        "_pos",
-        "spo2",
-        "spo2_variability",
-        frame_rows=t.rolling_rows,
-        block_rows=block_rows,
-    )
-    flagged = respiratory_flags(rolled, t).withColumn("hours", F.col("minutes") / F.lit(60.0))
+
+def build_vitals(samples: DataFrame, records: DataFrame, labels: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
+    """The saved vitals table: one row per (record_id, minutes) within the horizon."""
+    reach = t.rolling_rows - 1
+    ventilated = (F.col("peep").isNotNull() | F.col("tidal_volume").isNotNull()).alias("_vent")
+    saved = [c for c in STANDARD_COLUMNS if c in VITALS_COLUMNS]
+    std = standardize_samples(samples, records, t).select("record_id", "minutes", "subject_id", "record_name", "received_at", *saved, ventilated)
+    dedup = dedupe_samples(std)
+    context = record_context(_record_edges(dedup, reach), labels, t)
+
+    pos = F.col("_pos_in_record").cast("int")
+    in_record = Window.partitionBy("record_id").orderBy("minutes").rowsBetween(-reach, 0)
+    rolled = dedup.withColumn("_rolled", F.stddev_samp("spo2").over(in_record)).join(context, "record_id")
+    rolled = rolled.withColumn("spo2_variability", F.when(pos < reach, F.get("_opening", pos)).otherwise(F.col("_rolled")))
+    # A row's own reading says no more than its subject's class; naming it keeps the column in the shared shuffle.
+    invasive = F.when(F.col("_vent"), F.lit(INVASIVE)).otherwise(F.col("ventilation_type"))
+    flagged = respiratory_flags(rolled.withColumn("ventilation_type", invasive), t).withColumn("hours", F.col("minutes") / F.lit(60.0))
     return flagged.select(*VITALS_COLUMNS)
 
 
