@@ -9,7 +9,7 @@ from vitalframe.plans import jobs
 from vitalframe.session import output_root
 from vitalframe.sources import tables as T
 from vitalframe.sources.numerics_files import decode_frames
-from vitalframe.sources.store import path_exists
+from vitalframe.sources.store import path_exists, read_saved
 from vitalframe.streaming import feed
 
 
@@ -124,12 +124,12 @@ def test_full_run_keeps_saved_vitals_when_the_source_is_gone(spark, sf0001, tmp_
     for name in ("header_files", "numerics_samples", "numerics_records", "support_labels"):
         T.read_table(spark, sf0001, name).write.parquet(f"{src}/{name}.parquet")
     EXP.full_run(spark, src, out).collect()
-    before = spark.read.parquet(f"{out}/vitals").count()
+    before = read_saved(spark, f"{out}/vitals").count()
     for name in ("header_files", "numerics_samples", "numerics_records", "support_labels"):
         T.read_table(spark, sf0001, name).limit(0).write.mode("overwrite").parquet(f"{src}/{name}.parquet")
     status = {r.step: r.status for r in EXP.full_run(spark, src, out).collect()}
     assert (status["source"], status["export"], status["overall"]) == ("FAIL", "PASS", "FAILED")
-    assert spark.read.parquet(f"{out}/vitals").count() == before > 0
+    assert read_saved(spark, f"{out}/vitals").count() == before > 0
 
 
 def test_last_value_of_an_odd_packed_file_is_kept():

@@ -20,6 +20,7 @@ from vitalframe.operators.windows import rolling_sample_std
 from vitalframe.sources import extract as X
 from vitalframe.sources import numerics_files as NF
 from vitalframe.sources import registry as REG
+from vitalframe.sources.store import read_saved
 
 T0 = dt.datetime(2150, 1, 1)
 REC_SCHEMA = "record_id bigint, subject_id string, record_name string, channel_names array<string>"
@@ -255,7 +256,7 @@ def test_attribute_upsert_is_independent_of_batching(spark, tmp_path):
     path = str(tmp_path / "attrs")
     for part in (rows[:1], rows[1:3], rows[3:]):
         REG.merge_subject_attributes(spark, path, spark.createDataFrame(part, schema))
-    merged = {r.subject_id: r for r in spark.read.parquet(path).collect()}
+    merged = {r.subject_id: r for r in read_saved(spark, path).collect()}
     assert {k: tuple(v) for k, v in merged.items()} == {k: tuple(v) for k, v in whole.items()}
 
 

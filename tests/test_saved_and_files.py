@@ -6,8 +6,10 @@ import pytest
 
 from tests.helpers import assert_frames_match
 from vitalframe.operators import measures
+from vitalframe.plans import export as EXP
 from vitalframe.plans import jobs
 from vitalframe.sources import numerics_files
+from vitalframe.sources.store import read_saved
 
 LABELS = "subject_id string, label_id long, recorded_at timestamp_ntz, source string, support_type string"
 
@@ -23,14 +25,14 @@ def test_folder_of_record_files_becomes_vitals(spark, tmp_path):
     (subject / "b1n.hea").write_text("b1n many\n")
     out = str(tmp_path / "out")
     files = numerics_files.read_export_folder(spark, str(tmp_path / "export"))
-    vitals = jobs.vitals_from_files(spark, *files, spark.createDataFrame([], LABELS), out)
+    vitals = EXP.vitals_from_files(spark, *files, spark.createDataFrame([], LABELS), out)
     rows = [tuple(r) for r in vitals.orderBy("minutes").select("subject_id", "record_name", "minutes", "spo2", "respiratory_rate", "hypoxemia", "tachypnea", "ventilation_type").collect()]
     assert rows == [
         ("p01", "a1n", 0, 88.0, 30.0, 1, 1, "NON_INVASIVE"),
         ("p01", "a1n", 1, None, 20.0, 0, 0, "NON_INVASIVE"),
         ("p01", "a1n", 2, 96.0, None, 0, 0, "NON_INVASIVE"),
     ]
-    assert [r.reason for r in spark.read.parquet(f"{out}/ingest_rejects").collect()] == ["bad_header"]
+    assert [r.reason for r in read_saved(spark, f"{out}/ingest_rejects").collect()] == ["bad_header"]
 
 
 @pytest.mark.parametrize("which", ["sf0001", "odd"])

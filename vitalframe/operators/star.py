@@ -164,6 +164,39 @@ def hourly_vitals(vitals: DataFrame) -> DataFrame:
     )
 
 
+def record_hours(flagged: DataFrame) -> DataFrame:
+    """Per record and rounded hour of stay, what `merged_hours` needs for the rollup; `flagged` has the respiratory flags."""
+    rows = flagged.where(F.col("subject_id").isNotNull()).withColumn("hour", hour_of_stay(F.col("minutes") / F.lit(60.0)))
+    return rows.groupBy("record_id", "subject_id", "hour").agg(
+        F.count("spo2").alias("n"),
+        F.avg("spo2").alias("mean"),
+        (F.var_pop("spo2") * F.count("spo2")).alias("squares"),
+        F.min("spo2").alias("spo2_min"),
+        F.max("spo2").alias("spo2_max"),
+        *[f(c).alias(f"{c}_{name}") for c in ("respiratory_rate", "heart_rate") for name, f in (("n", F.count), ("sum", F.sum), ("max", F.max))],
+        F.sum("hypoxemia").alias("hypoxemia_minutes"),
+    )
+
+
+def merged_hours(parts: DataFrame) -> DataFrame:
+    """`hourly_vitals` from the parts of a subject's records."""
+    present = F.filter(F.collect_list(F.struct("n", "mean", "squares")), lambda p: p["n"] > 0)
+    merged = parts.groupBy("subject_id", "hour").agg(
+        present.alias("parts"),
+        F.sum("n").alias("n"),
+        (F.sum(F.col("n") * F.col("mean")) / F.nullif(F.sum("n"), F.lit(0))).alias("spo2_mean"),
+        F.min("spo2_min").alias("spo2_min"),
+        F.max("spo2_max").alias("spo2_max"),
+        *[(F.sum(f"{c}_sum") / F.nullif(F.sum(f"{c}_n"), F.lit(0))).alias(f"{short}_mean") for c, short in (("respiratory_rate", "rr"), ("heart_rate", "hr"))],
+        *[F.max(f"{c}_max").alias(f"{short}_max") for c, short in (("respiratory_rate", "rr"), ("heart_rate", "hr"))],
+        F.sum("hypoxemia_minutes").cast("bigint").alias("hypoxemia_minutes"),
+    )
+    shift = lambda p: p["squares"] + p["n"] * (p["mean"] - F.col("spo2_mean")) * (p["mean"] - F.col("spo2_mean"))
+    squares = F.aggregate(F.transform("parts", shift), F.lit(0.0), lambda total, v: total + v)
+    std = F.when(F.col("n") > 1, F.sqrt(squares / (F.col("n") - 1)))
+    return merged.withColumn("spo2_std", std).select("subject_id", "hour", "spo2_mean", "spo2_std", "spo2_min", "spo2_max", "rr_mean", "rr_max", "hr_mean", "hr_max", "hypoxemia_minutes")
+
+
 def star_join(fact: DataFrame, dim_pat: DataFrame, dim_t: DataFrame, dim_q: DataFrame) -> DataFrame:
     """Fact rows with their dimension attributes; unresolved keys give NULL attributes."""
     p = dim_pat.select("patient_key", "subject_id", "ventilation_type", "risk_category")

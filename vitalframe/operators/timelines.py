@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import hour_of_stay, safe_pct
-from ..params import DEFAULT, Thresholds
+from ..functions.columns import hour_of_stay, normalise_label, safe_pct
+from ..params import DEFAULT, INVASIVE, NON_INVASIVE, Thresholds
 from .vitals import BUILD_VITALS_SQL, respiratory_flags
 
 TIMELINE_VITALS = ("heart_rate", "respiratory_rate", "spo2", "systolic_bp", "diastolic_bp", "mean_arterial_pressure")
@@ -74,6 +74,66 @@ def hourly_vitals_by_support(vitals: DataFrame) -> DataFrame:
     )
 
 
+def support_periods(records: DataFrame, labels: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
+    """record_id and periods: the support labels in force during each record, as (minute from which, support_type) in order.
+
+    An as-of join of records to labels. The label in force when a record starts
+    is the subject's last one until then; later ones are matched by subject and
+    day, so neither all labels nor all samples of a subject meet. Of labels with
+    one time the first by name counts. Records without a start have no row.
+    """
+    states = labels.select("subject_id", F.col("recorded_at").alias("at"), normalise_label("support_type").alias("support_type")).where("support_type IS NOT NULL AND at IS NOT NULL")
+    states = states.groupBy("subject_id", "at").agg(F.min("support_type").alias("support_type"))
+    starts = records.where("base_time IS NOT NULL").select("record_id", "subject_id", F.col("base_time").alias("at"))
+    until_now = Window.partitionBy("subject_id").orderBy("at", F.col("record_id").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    in_force = F.last("support_type", ignorenulls=True).over(until_now)
+    at_start = states.unionByName(starts, allowMissingColumns=True).withColumn("support_type", in_force).where("record_id IS NOT NULL")
+    at_start = at_start.select("record_id", F.struct(F.lit(0).cast("long").alias("minute"), F.lit(None).cast("timestamp_ntz").alias("at"), "support_type").alias("period"))
+
+    day = F.date_trunc("day", "at")
+    last_day = F.date_trunc("day", F.expr(f"at + make_dt_interval(0, 0, {t.max_minutes}, 0)"))
+    covered = starts.select("record_id", "subject_id", F.col("at").alias("start"), F.explode(F.sequence(day, last_day, F.expr("INTERVAL 1 DAY"))).alias("day"))
+    # The first minute of the record at or after the label.
+    minute = F.ceil(F.expr("timestampdiff(MICROSECOND, start, at)") / F.lit(60e6)).cast("long")
+    during = covered.join(states.withColumn("day", day), ["subject_id", "day"]).where("at > start").select("record_id", F.struct(minute.alias("minute"), "at", "support_type").alias("period"))
+    ordered = F.array_sort(F.collect_list("period"))
+    return at_start.unionByName(during).groupBy("record_id").agg(F.transform(ordered, lambda p: F.struct(p["minute"].alias("minute"), p["support_type"].alias("support_type"))).alias("periods"))
+
+
+def vitals_by_support_in_force(vitals: DataFrame, records: DataFrame, labels: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
+    """Vitals of each subject under each support that was in force at the time.
+
+    A row counts for the latest label charted until then; without one, or
+    without a start time of its record, the support is NON_INVASIVE. Subjects
+    with ventilator readings are INVASIVE_VENT throughout.
+    """
+    periods = support_periods(records, labels, t)
+    charted = F.element_at(F.filter("periods", lambda p: p["minute"] <= F.col("minutes")), -1)["support_type"]
+    support = F.when(F.col("ventilation_type") == INVASIVE, F.lit(INVASIVE)).otherwise(F.coalesce(charted, F.lit(NON_INVASIVE)))
+    return vitals.join(periods, "record_id", "left").groupBy("subject_id", support.alias("support_type")).agg(
+        F.count(F.lit(1)).alias("minutes"),
+        F.avg("spo2").alias("spo2_mean"),
+        F.avg("respiratory_rate").alias("respiratory_rate_mean"),
+        F.avg("heart_rate").alias("heart_rate_mean"),
+        F.sum("hypoxemia").cast("bigint").alias("hypoxemia_minutes"),
+        F.sum("tachypnea").cast("bigint").alias("tachypnea_minutes"),
+    )
+
+
+# DuckDB statement of the vitals under the support in force.
+VITALS_BY_SUPPORT_IN_FORCE_SQL = f"""
+WITH placed AS (SELECT v.*, r.base_time + to_minutes(v.minutes) AS clock FROM ({BUILD_VITALS_SQL}) v JOIN numerics_records r USING (record_id)),
+charted AS (
+  SELECT subject_id, recorded_at, min(label) AS label
+  FROM (SELECT *, nullif(upper(regexp_replace(support_type, '^\\s+|\\s+$', '', 'g')), '') AS label FROM support_labels)
+  WHERE label IS NOT NULL GROUP BY ALL)
+SELECT p.subject_id, CASE WHEN ventilation_type = '{INVASIVE}' THEN '{INVASIVE}' ELSE coalesce(c.label, '{NON_INVASIVE}') END AS support_type,
+  count(*) AS minutes, avg(spo2) AS spo2_mean, avg(respiratory_rate) AS respiratory_rate_mean, avg(heart_rate) AS heart_rate_mean,
+  CAST(sum(hypoxemia) AS BIGINT) AS hypoxemia_minutes, CAST(sum(tachypnea) AS BIGINT) AS tachypnea_minutes
+FROM placed p ASOF LEFT JOIN charted c ON p.subject_id = c.subject_id AND p.clock >= c.recorded_at
+GROUP BY 1, 2
+"""
+
 # DuckDB statement of the hypoxemic episodes: a row starts one unless the minute before it is hypoxemic too.
 HYPOXEMIA_EPISODES_SQL = f"""
 WITH low AS (SELECT * FROM ({BUILD_VITALS_SQL}) WHERE hypoxemia = 1),

@@ -157,12 +157,13 @@ def _with_class(per_subject: DataFrame, current_labels: DataFrame) -> DataFrame:
     )
 
 
-def _record_edges(dedup: DataFrame, reach: int) -> DataFrame:
-    """One row per record: whether it has a ventilator reading, and the SpO2 of its first and last `reach` rows.
+def record_edges(dedup: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
+    """One row per record: whether it has a ventilator reading, and the SpO2 of the first and last rows that frames cross.
 
     The aggregates take whole rows, so that this branch needs the same columns
     as the vitals themselves and Spark shuffles the feed once for both.
     """
+    reach = t.rolling_rows - 1
     row = F.struct("_pos_in_record", *[c for c in dedup.columns if c != "_pos_in_record"])
     sized = dedup.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy("record_id")))
 
@@ -213,25 +214,37 @@ def record_context(edges: DataFrame, labels: DataFrame, t: Thresholds = DEFAULT)
     return _with_class(context, current_support_labels(labels)).select("record_id", opening, "ventilation_type")
 
 
-def build_vitals(samples: DataFrame, records: DataFrame, labels: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
-    """The saved vitals table: one row per (record_id, minutes) within the horizon."""
-    reach = t.rolling_rows - 1
+def record_rows(samples: DataFrame, records: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
+    """One row per (record_id, minutes) with the saved channels; nothing in it depends on other records."""
     ventilated = (F.col("peep").isNotNull() | F.col("tidal_volume").isNotNull()).alias("_vent")
     saved = [c for c in STANDARD_COLUMNS if c in VITALS_COLUMNS]
     std = standardize_samples(samples, records, t).select("record_id", "minutes", "subject_id", "record_name", "received_at", *saved, ventilated)
-    dedup = dedupe_samples(std)
-    context = record_context(_record_edges(dedup, reach), labels, t)
+    return dedupe_samples(std)
+
+
+def with_rolling_spo2(rows: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
+    """`record_rows` with _rolled, the SpO2 variability over the record's own rows."""
+    frame = Window.partitionBy("record_id").orderBy("minutes").rowsBetween(1 - t.rolling_rows, 0)
+    return rows.withColumn("_rolled", F.stddev_samp("spo2").over(frame))
 
+
+def complete_vitals(rolled: DataFrame, context: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
+    """The vitals from rows `with_rolling_spo2` and what `record_context` says of their records."""
     pos = F.col("_pos_in_record").cast("int")
-    in_record = Window.partitionBy("record_id").orderBy("minutes").rowsBetween(-reach, 0)
-    rolled = dedup.withColumn("_rolled", F.stddev_samp("spo2").over(in_record)).join(context, "record_id")
-    rolled = rolled.withColumn("spo2_variability", F.when(pos < reach, F.get("_opening", pos)).otherwise(F.col("_rolled")))
+    joined = rolled.join(context, "record_id")
+    joined = joined.withColumn("spo2_variability", F.when(pos < t.rolling_rows - 1, F.get("_opening", pos)).otherwise(F.col("_rolled")))
     # A row's own reading says no more than its subject's class; naming it keeps the column in the shared shuffle.
     invasive = F.when(F.col("_vent"), F.lit(INVASIVE)).otherwise(F.col("ventilation_type"))
-    flagged = respiratory_flags(rolled.withColumn("ventilation_type", invasive), t).withColumn("hours", F.col("minutes") / F.lit(60.0))
+    flagged = respiratory_flags(joined.withColumn("ventilation_type", invasive), t).withColumn("hours", F.col("minutes") / F.lit(60.0))
     return flagged.select(*VITALS_COLUMNS)
 
 
+def build_vitals(samples: DataFrame, records: DataFrame, labels: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
+    """The saved vitals table: one row per (record_id, minutes) within the horizon."""
+    rows = record_rows(samples, records, t)
+    return complete_vitals(with_rolling_spo2(rows, t), record_context(record_edges(rows, t), labels, t), t)
+
+
 def spo2_variability_per_record(std: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
     """Rolling SpO2 variability restarted at each record (ordered by minutes).
 

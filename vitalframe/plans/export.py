@@ -17,7 +17,7 @@ from ..operators import vitals as V
 from ..params import VITALS_COLUMNS
 from ..sources import numerics_files as NF
 from ..sources import tables as T
-from ..sources.store import checkpoint_table, overwrite_and_reload, path_exists, scratch_path, write_table
+from ..sources.store import checkpoint_table, current_version, overwrite_and_reload, path_exists, read_saved, scratch_path, write_table
 
 STAR_TABLES = ("dim_patient", "dim_time", "dim_quality", "fact_vitals", "agg_hourly_vitals")
 
@@ -40,6 +40,19 @@ def save_vitals_and_summary(spark: SparkSession, vitals: DataFrame, out: str) ->
     return saved
 
 
+def vitals_from_files(spark: SparkSession, header_files: DataFrame, signal_files: DataFrame, labels: DataFrame, out: str) -> DataFrame:
+    """From the files of a monitor export to saved vitals, patient summary and rejects under `out`.
+
+    The files come from a table or from `numerics_files.read_export_folder`.
+    """
+    decoded, rejects = NF.ingest_numerics_files(header_files, signal_files)
+    write_table(rejects, f"{out}/ingest_rejects")
+    # Decoded once; the build reads its samples twice.
+    samples, records = NF.record_samples(checkpoint_table(spark, decoded), header_files)
+    vitals = V.build_vitals(samples, records, labels).withColumnRenamed("record_id", "path")
+    return save_vitals_and_summary(spark, vitals, out)
+
+
 def write_star(spark: SparkSession, vitals: DataFrame, out: str) -> dict[str, DataFrame]:
     """Write the three dimensions, the fact and the hourly rollup; return them as written."""
     dim_p = overwrite_and_reload(spark, _no_nan(S.dim_patient(SU.patient_summary(vitals))), f"{out}/dim_patient")
@@ -121,8 +134,8 @@ def full_run(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     steps = [_step(spark, "source", source["status"], f"{source['subjects']} subjects")]
 
     vitals_path = f"{out}/vitals"
-    if source["status"] == "FAIL" and path_exists(spark, vitals_path):
-        vitals = spark.read.parquet(vitals_path)
+    if source["status"] == "FAIL" and current_version(spark, vitals_path):
+        vitals = read_saved(spark, vitals_path)
     else:
         vitals = V.build_vitals(T.samples(spark, data_dir), T.records(spark, data_dir), T.support_labels(spark, data_dir))
         vitals = save_vitals_and_summary(spark, vitals, out)

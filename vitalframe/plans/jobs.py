@@ -171,27 +171,13 @@ def ingest_numerics_files(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded, rejects = NF.ingest_numerics_files(T.header_files(spark, data_dir), T.signal_files(spark, data_dir))
     out = _out(spark, "ingest_numerics_files", data_dir)
     write_table(rejects, f"{out}/ingest_rejects")
-    write_table(decoded.drop("path"), f"{out}/numerics_long")
-    return spark.read.parquet(f"{out}/numerics_long")
-
-
-def vitals_from_files(spark: SparkSession, header_files: DataFrame, signal_files: DataFrame, labels: DataFrame, out: str) -> DataFrame:
-    """From the files of a monitor export to saved vitals, patient summary and rejects under `out`.
-
-    The files come from a table or from `numerics_files.read_export_folder`.
-    """
-    decoded, rejects = NF.ingest_numerics_files(header_files, signal_files)
-    write_table(rejects, f"{out}/ingest_rejects")
-    # Decoded once; the build reads its samples twice.
-    samples, records = NF.record_samples(checkpoint_table(spark, decoded), header_files)
-    vitals = V.build_vitals(samples, records, labels).withColumnRenamed("record_id", "path")
-    return EXP.save_vitals_and_summary(spark, vitals, out)
+    return overwrite_and_reload(spark, decoded.drop("path"), f"{out}/numerics_long")
 
 
 def build_vitals_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vitals of the listed record files."""
     out = _out(spark, "build_vitals_from_files", data_dir)
-    vitals = vitals_from_files(spark, T.header_files(spark, data_dir), T.signal_files(spark, data_dir), T.support_labels(spark, data_dir), out)
+    vitals = EXP.vitals_from_files(spark, T.header_files(spark, data_dir), T.signal_files(spark, data_dir), T.support_labels(spark, data_dir), out)
     return vitals.select("path", *[c for c in VITALS_COLUMNS if c != "record_id"])
 
 
@@ -207,8 +193,7 @@ def load_vitals_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_rejected_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined extract rows; written to a quarantine table."""
     out = f"{_out(spark, 'load_rejected_extract_rows', data_dir)}/quarantine"
-    write_table(X.rejected_extract_rows(T.vitals_extract(spark, data_dir)), out)
-    return spark.read.parquet(out)
+    return overwrite_and_reload(spark, X.rejected_extract_rows(T.vitals_extract(spark, data_dir)), out)
 
 
 def extract_patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,6 +361,10 @@ def hourly_vitals_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return TL.hourly_vitals_by_support(vitals_of(spark, data_dir))
 
 
+def vitals_by_support_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TL.vitals_by_support_in_force(vitals_of(spark, data_dir), T.records(spark, data_dir), T.support_labels(spark, data_dir))
+
+
 def subject_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return REG.subject_attribute_history(T.subjects(spark, data_dir))
 

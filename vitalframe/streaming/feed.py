@@ -1,19 +1,19 @@
 """The monitor feed read as a stream.
 
 `numerics_samples` is consumed with Structured Streaming (file source,
-checkpointed in the cluster's checkpoint folder). Each micro-batch is handled
-by `foreachBatch` with idempotent writes only, so a batch replayed after a
-restart changes nothing:
-
-1. the batch's rows are written to a sample store partitioned by subject
-   bucket and batch id, replacing those partitions;
-2. the subject buckets the batch touches are rebuilt from their part of the store with
-   the batch operators (replays absorbed, late samples placed in their own
-   minute, the rolling variability and support class recomputed) and written
-   with a dynamic partition overwrite of just those buckets.
-
-No streaming state grows with the number of distinct samples; the state is the
-store itself.
+checkpointed beside the tables that the stream maintains). Each micro-batch is
+handled by `foreachBatch` with idempotent writes only, so a batch replayed after
+a restart changes nothing:
+
+1. the batch's rows go to a sample store, partitioned by the week in which their
+   record began and by batch;
+2. of the weeks that the batch touches, the records are built anew from the
+   store. Monitoring lasts days, so these are the last weeks and those of late
+   samples, however long the feed's history is.
+
+What rows take from other records of their subject, the readings before them and
+the class of support, is not stored with them. It comes from a table with one row
+per record when the vitals are read, so a late sample rewrites no other record.
 """
 
 from __future__ import annotations
@@ -22,16 +22,20 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators import star as S
 from ..operators import vitals as V
-from ..params import DEFAULT, VITALS_COLUMNS, Thresholds
+from ..params import DEFAULT, Thresholds
 from ..session import output_root
 from ..sources import tables as T
 from ..sources.store import path_exists
 
 SAMPLE_COLUMNS = ("record_id", "sample_idx", "subject_id", "sample_values", "received_at")
-BUCKETS = 64
+#: Records without a start time are dealt into this many parts; samples without a header wait in a part of their own.
+UNDATED_PARTS = 16
+NO_HEADER = "no-header"
 
 
 def _tag(data_dir: str) -> str:
@@ -62,80 +66,80 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def bucket_of(col: str, buckets: int = BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def part_of(records: DataFrame) -> DataFrame:
+    """record_id and _part, the group of records that are rebuilt together."""
+    week = F.date_format(F.date_trunc("week", "base_time"), "yyyy-MM-dd")
+    undated = F.concat(F.lit("undated-"), F.pmod(F.xxhash64("record_id"), F.lit(UNDATED_PARTS)).cast("string"))
+    return records.select("record_id", F.coalesce(week, undated).alias("_part"))
 
 
-class VitalsUpsert:
-    """foreachBatch handler keeping the vitals (and optionally the hourly rollup) current."""
+class VitalsStream:
+    """The vitals, and the hourly rollup, kept current from a stream of samples; call it with each micro-batch."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, out: str, hourly: bool, t: Thresholds = DEFAULT):
-        self.spark = spark
-        self.data_dir = data_dir
-        self.out = out
-        self.hourly = hourly
-        self.t = t
+    def __init__(self, spark: SparkSession, records: DataFrame, labels: DataFrame, out: str, t: Thresholds = DEFAULT):
+        self.spark, self.records, self.labels, self.out, self.t = spark, records, labels, out, t
+        empty = V.with_rolling_spo2(V.record_rows(_no_samples(spark), records, t), t)
+        self.schemas = {"rows": empty.schema, "edges": V.record_edges(empty.drop("_rolled"), t).schema, "hours": S.record_hours(V.respiratory_flags(empty, t)).schema}
+
+    def _replace(self, table: str, rows: DataFrame, *keys: str) -> None:
+        writer = rows.hint("rebalance", "_part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("_part", *keys).parquet(f"{self.out}/{table}")
 
-    @property
-    def store(self) -> str:
-        return f"{self.out}/sample_store"
+    def _saved(self, table: str) -> DataFrame:
+        path, schema = f"{self.out}/{table}", StructType([*self.schemas[table], StructField("_part", StringType())])
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        records = T.records(spark, self.data_dir).select("record_id", "subject_id").withColumn("_bucket", bucket_of("subject_id"))
-        # Samples without a header never reach the vitals; they are kept under bucket -1.
-        keyed = batch.join(records.select("record_id", "_bucket"), "record_id", "left").withColumn(
-            "_bucket", F.coalesce("_bucket", F.lit(-1))
-        )
-        keyed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("_bucket", "batch_id").parquet(self.store)
-        buckets = [r["_bucket"] for r in keyed.where(F.col("_bucket") >= 0).select("_bucket").distinct().collect()]
-        if not buckets:
+        parts = part_of(self.records)
+        keyed = batch.join(parts, "record_id", "left").withColumn("_part", F.coalesce("_part", F.lit(NO_HEADER)))
+        self._replace("samples", keyed.withColumn("batch_id", F.lit(batch_id)), "batch_id")
+        # One name per week of the feed at most.
+        touched = [r["_part"] for r in keyed.where(F.col("_part") != NO_HEADER).select("_part").distinct().collect()]
+        if not touched:
             return
-        # Partition pruning: only the touched buckets' files are read back.
-        stored = spark.read.parquet(self.store).where(F.col("_bucket").isin(buckets)).drop("batch_id", "_bucket")
-        recs = T.records(spark, self.data_dir).where(bucket_of("subject_id").isin(buckets))
-        labels = T.support_labels(spark, self.data_dir).where(bucket_of("subject_id").isin(buckets))
-        vit = V.build_vitals(stored, recs, labels, self.t).withColumn("_bucket", bucket_of("subject_id"))
-        vit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(
-            f"{self.out}/vitals"
-        )
-        if self.hourly:
-            saved = spark.read.parquet(f"{self.out}/vitals").where(F.col("_bucket").isin(buckets))
-            S.hourly_vitals(saved).withColumn("_bucket", bucket_of("subject_id")).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("_bucket").parquet(f"{self.out}/hourly")
-
-
-def _run(spark: SparkSession, data_dir: str, out: str, handler) -> None:
-    q = (
-        sample_stream(spark, data_dir)
-        .writeStream.foreachBatch(handler)
-        .option("checkpointLocation", _checkpoint_location(out))
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+        store = self.spark.read.schema(keyed.schema).parquet(f"{self.out}/samples").where(F.col("_part").isin(touched))
+        rows = V.with_rolling_spo2(V.record_rows(store.drop("_part"), self.records, self.t), self.t)
+        self._replace("rows", rows.join(parts, "record_id"))
+        rebuilt = self._saved("rows").where(F.col("_part").isin(touched)).drop("_part")
+        self._replace("edges", V.record_edges(rebuilt.drop("_rolled"), self.t).join(parts, "record_id"))
+        self._replace("hours", S.record_hours(V.respiratory_flags(rebuilt, self.t)).join(parts, "record_id"))
+
+    def vitals(self) -> DataFrame:
+        """The vitals of all samples consumed so far, as the batch build gives them."""
+        return V.complete_vitals(self._saved("rows"), V.record_context(self._saved("edges"), self.labels, self.t), self.t)
+
+    def hourly(self) -> DataFrame:
+        """The hourly rollup of all samples consumed so far."""
+        return S.merged_hours(self._saved("hours"))
+
+
+def _no_samples(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "record_id bigint, sample_idx bigint, subject_id string, sample_values array<double>, received_at timestamp_ntz")
+
+
+def start(stream: DataFrame, handler, out: str, **trigger) -> StreamingQuery:
+    """Start `stream` into `handler`, or go on from the progress saved under `out`."""
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", _checkpoint_location(out))
+    return writer.trigger(**trigger or {"availableNow": True}).start()
+
+
+def _consumed(spark: SparkSession, data_dir: str, job: str) -> VitalsStream:
+    out = f"{output_root(spark)}/{job}/{_tag(data_dir)}"
+    handler = VitalsStream(spark, T.records(spark, data_dir), T.support_labels(spark, data_dir), out)
+    start(sample_stream(spark, data_dir), handler, out).awaitTermination()
+    return handler
 
 
 def stream_vitals_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vitals kept current from the streamed feed; equals the batch build once the stream is consumed."""
-    out = f"{output_root(spark)}/stream_vitals_ingest/{_tag(data_dir)}"
-    _run(spark, data_dir, out, VitalsUpsert(spark, data_dir, out, hourly=False))
-    if not path_exists(spark, f"{out}/vitals"):
-        return V.build_vitals(spark.read.parquet(T.table_path(data_dir, "numerics_samples")).limit(0), T.records(spark, data_dir), T.support_labels(spark, data_dir))
-    return spark.read.parquet(f"{out}/vitals").select(*VITALS_COLUMNS)
+    return _consumed(spark, data_dir, "stream_vitals_ingest").vitals()
 
 
 def stream_hourly_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rollup kept current from the streamed feed, late samples placed in their own hour."""
-    out = f"{output_root(spark)}/stream_hourly_vitals/{_tag(data_dir)}"
-    _run(spark, data_dir, out, VitalsUpsert(spark, data_dir, out, hourly=True))
-    if not path_exists(spark, f"{out}/hourly"):
-        empty = V.build_vitals(spark.read.parquet(T.table_path(data_dir, "numerics_samples")).limit(0), T.records(spark, data_dir), T.support_labels(spark, data_dir))
-        return S.hourly_vitals(empty)
-    return spark.read.parquet(f"{out}/hourly").drop("_bucket")
+    return _consumed(spark, data_dir, "stream_hourly_vitals").hourly()
 
 
 class ArrivalStore:
@@ -177,7 +181,7 @@ def stream_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed monitor per record over the streamed feed."""
     job = f"{output_root(spark)}/stream_feed_latency/{_tag(data_dir)}"
     out = f"{job}/arrivals"
-    _run(spark, data_dir, job, ArrivalStore(out))
+    start(sample_stream(spark, data_dir), ArrivalStore(out), job).awaitTermination()
     records = T.records(spark, data_dir)
     if not path_exists(spark, out):
         empty = spark.createDataFrame([], "record_id bigint, sample_idx bigint, deliveries bigint, first_received timestamp_ntz")
