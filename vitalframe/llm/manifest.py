@@ -21,10 +21,9 @@ from ..sources.store import checkpoint_table
 
 FAN_OUT = 8
 #: The tree over the roots of the languages, and the height at which it starts, above all others.
-TOP_TREE, TOP_HEIGHT = -1, 100
-NODE = "struct<tree: bigint, height: int, place: bigint>"
+TOP_TREE, TOP_HEIGHT, HEIGHTS = 0, 100, 128
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
-#: Most runs of the uppermost levels that are broadcast to the climb, about 700 bytes each. Lower levels, where no run has
+#: Most runs of the uppermost levels that are broadcast to the climb, about 300 bytes each. Lower levels, where no run has
 #: many leaves below it, are joined by a shuffle.
 CROWN_RUNS = 1 << 16
 #: The climb returns a row per document and level, more than Spark allows a recursive query by default.
@@ -33,7 +32,7 @@ ROW_LIMIT_KEY = "spark.sql.cteRecursionRowLimit"
 
 @dataclass
 class Manifest:
-    """leaves: doc_id, leaf, subroot, parent and slot; runs: node, parent, slot and the hashes of its children; root."""
+    """leaves: doc_id, leaf, subroot, parent and slot; runs: node, parent, slot and children, their hashes end to end; root."""
 
     leaves: DataFrame
     runs: DataFrame
@@ -47,15 +46,18 @@ def leaf_hash(docs: DataFrame) -> Column:
 
 
 def _link(height: int) -> list[Column]:
-    """node, parent and slot of each node at `height`; the root of a language continues in the tree above."""
-    top = F.col("size") == 1
-    up = F.struct(
-        F.when(top, TOP_TREE).otherwise(F.col("tree")).cast("long").alias("tree"),
-        F.when(top & (F.col("tree") != TOP_TREE), TOP_HEIGHT + 1).otherwise(height + 1).alias("height"),
-        F.expr(f"IF(size = 1, rank, place) div {FAN_OUT}").alias("place"),
-    )
-    slot = F.expr(f"int(IF(size = 1, rank, place) % {FAN_OUT})")
-    return [F.struct("tree", F.lit(height).alias("height"), "place").alias("node"), up.alias("parent"), slot.alias("slot")]
+    """node, parent and slot of each node at `height`; the root of a language continues in the tree above.
+
+    A node is named by the first leaf below it and its height.
+    """
+    span = FAN_OUT ** (height % TOP_HEIGHT)
+    within = f"(tree + place div {FAN_OUT} * {FAN_OUT * span}) * {HEIGHTS} + {height + 1}"
+    above = f"IF(tree = {TOP_TREE}, NULL, rank div {FAN_OUT} * {FAN_OUT} * {HEIGHTS} + {TOP_HEIGHT + 1})"
+    return [
+        F.expr(f"(tree + place * {span}) * {HEIGHTS} + {height}").alias("node"),
+        F.expr(f"IF(size = 1, {above}, {within})").alias("parent"),
+        F.expr(f"int(IF(size = 1, rank, place) % {FAN_OUT})").alias("slot"),
+    ]
 
 
 def _levels(nodes: DataFrame, height: int) -> tuple[list[DataFrame], DataFrame]:
@@ -68,9 +70,9 @@ def _levels(nodes: DataFrame, height: int) -> tuple[list[DataFrame], DataFrame]:
     levels, roots = [], nodes.filter("size = 1").select(of_tree)
     while True:
         height += 1
-        hashes = F.transform(F.array_sort(F.collect_list(F.struct("place", "hash"))), lambda child: child["hash"])
-        runs = nodes.filter("size > 1").groupBy("tree", "rank", F.expr(f"(size + {FAN_OUT - 1}) div {FAN_OUT}").alias("size"), F.expr(f"place div {FAN_OUT}").alias("place")).agg(hashes.alias("children"))
-        nodes = checkpoint_table(nodes.sparkSession, runs.withColumn("hash", F.sha2(F.array_join("children", ""), 256)).select("*", *_link(height)))
+        in_order = F.transform(F.array_sort(F.collect_list(F.struct("place", "hash"))), lambda child: child["hash"])
+        runs = nodes.filter("size > 1").groupBy("tree", "rank", F.expr(f"(size + {FAN_OUT - 1}) div {FAN_OUT}").alias("size"), F.expr(f"place div {FAN_OUT}").alias("place")).agg(F.array_join(in_order, "").alias("text"))
+        nodes = checkpoint_table(nodes.sparkSession, runs.select("tree", "rank", "size", "place", F.sha2("text", 256).alias("hash"), F.unhex("text").alias("children"), *_link(height)))
         if nodes.isEmpty():
             return levels, roots
         levels.append(nodes)
@@ -97,7 +99,7 @@ def build_manifest(docs: DataFrame) -> Manifest:
     top = subroots.select(F.lit(TOP_TREE).cast("long").alias("tree"), F.lit(0).cast("long").alias("rank"), F.lit(trees.count()).cast("long").alias("size"), F.col("rank").alias("place"), "hash")
     upper, roots = _levels(top, TOP_HEIGHT)
     kept = ["node", "parent", "slot", "children"]
-    runs = spark.createDataFrame([], f"node {NODE}, parent {NODE}, slot int, children array<string>")
+    runs = spark.createDataFrame([], "node long, parent long, slot int, children binary")
     for level in [*levels, *upper]:
         runs = runs.unionByName(level.select(kept))
     placed = leaves.select("doc_id", F.col("hash").alias("leaf"), "tree", *_link(0)).join(subroots.select("tree", F.col("hash").alias("subroot")), "tree")
@@ -125,15 +127,16 @@ def _climb(start: DataFrame, runs: DataFrame) -> DataFrame:
         WITH RECURSIVE climb AS (
             SELECT row, height, parent, slot, folded, siblings FROM {start}
             UNION ALL
-            SELECT c.row, r.node.height, r.parent, r.slot,
-                IF(c.folded IS NULL, NULL, sha2(array_join(transform(r.children, (h, i) -> IF(i = c.slot, c.folded, h)), ''), 256)),
-                unhex(array_join(filter(r.children, (h, i) -> i <> c.slot), ''))
+            SELECT c.row, r.node % {heights}, r.parent, r.slot,
+                unhex(sha2(lower(hex(concat(substring(r.children, 1, 32 * c.slot), c.folded, substring(r.children, 32 * c.slot + 33)))), 256)),
+                concat(substring(r.children, 1, 32 * c.slot), substring(r.children, 32 * c.slot + 33))
             FROM climb c JOIN {runs} r ON c.parent = r.node
         )
         SELECT * FROM climb
         """,
         start=start,
         runs=runs,
+        heights=HEIGHTS,
     )
 
 
@@ -154,24 +157,24 @@ def verify(manifest: Manifest, docs: DataFrame, crown_runs: int = CROWN_RUNS) ->
     same = leaves["doc_id"].eqNullSafe(now["doc_id"]) & (leaves["copy"] == now["copy"])
     start = leaves.join(now.select("doc_id", "copy", "now"), same, "left")
     nothing = F.lit(b"")
-    steps = start.select("row", F.lit(0).alias("height"), "parent", "slot", F.col("now").alias("folded"), nothing.alias("siblings"))
+    steps = start.select("row", F.lit(0).cast("long").alias("height"), "parent", "slot", F.unhex("now").alias("folded"), nothing.alias("siblings"))
     cut, crown = 0, 0
-    for height, count in manifest.runs.groupBy("node.height").count().orderBy(F.desc("height")).collect():
+    for height, count in manifest.runs.groupBy((F.col("node") % HEIGHTS).alias("height")).count().orderBy(F.desc("height")).collect():
         crown += count
         if crown > crown_runs:
             cut = height
             break
-    low = F.col("node.height") <= cut
+    low = F.col("node") % HEIGHTS <= cut
     with _unlimited_rows(spark):
         if cut:
             below = checkpoint_table(spark, _climb(steps, manifest.runs.filter(low)))
-            at_crown = F.col("parent.height") > cut
+            at_crown = F.coalesce(F.col("parent") % HEIGHTS > cut, F.lit(False))
             steps = below.filter(~at_crown).unionByName(_climb(below.filter(at_crown), F.broadcast(manifest.runs.filter(~low))))
         else:
             steps = _climb(steps, F.broadcast(manifest.runs))
         in_order = F.array_sort(F.collect_list(F.struct("height", "siblings")))
         proof = F.sha2(F.lower(F.hex(F.aggregate(in_order, nothing, lambda total, step: F.concat(total, step["siblings"])))), 256)
-        climbed = checkpoint_table(spark, steps.groupBy("row").agg(proof.alias("proof_sha256"), F.max_by("folded", "height").alias("folded_root")))
+        climbed = checkpoint_table(spark, steps.groupBy("row").agg(proof.alias("proof_sha256"), F.lower(F.hex(F.max_by("folded", "height"))).alias("folded_root")))
     root = F.lit(manifest.root)
     verified = F.coalesce(F.col("folded_root") == root, F.lit(False))
     return leaves.join(climbed, "row").select("doc_id", "leaf", "subroot", root.alias("root"), "proof_sha256", "folded_root", verified.alias("verified"))
