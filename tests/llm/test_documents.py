@@ -180,7 +180,8 @@ def test_looser_forms_of_personal_data_are_added(spark):
     rng = random.Random(6)
     rows = [(i, f"please write to user{i}@mail{i % 9}.example.org or call +49 {rng.randrange(20, 90)} {rng.randrange(10**6, 10**7)} today") for i in range(400)]
     loose = {1000: ("write to jane [at] example [dot] org today", "jane [at] example [dot] org"), 1001: ("or call 49 30 7654321 today", "49 30 7654321")}
-    others = {1002: "the key is f3a49307654321bc now", 1003: "your order no. 49307654321 was sent", 1004: "we meet @ noon. Then we go"}
+    # A card number that fails its check sum, followed by another number.
+    others = {1005: "pay 4111 1111 1111 1112 123 456 now", 1002: "the key is f3a49307654321bc now", 1003: "your order no. 49307654321 was sent", 1004: "we meet @ noon. Then we go"}
     texts = {k: v[0] for k, v in loose.items()} | others
     got = {r.doc_id: r for r in personal_data.find_personal_data(spark.createDataFrame(rows + list(texts.items()), "doc_id long, text string")).collect()}
     assert {i: [texts[i][s.start : s.end] for s in got[i].spans] for i in texts} == {i: [v[1]] for i, v in loose.items()} | {i: [] for i in others}
@@ -246,6 +247,13 @@ def test_classifier_holds_on_documents_it_has_not_seen(spark, sf001, docs, none)
     assert quality_classifier.score_documents(none, quality_classifier.train(none, labels)).count() == 0
 
 
+def test_statistics_of_a_text_do_not_depend_on_its_neighbours():
+    texts = ["one two", "two three one two", "", "three one", "one two one two " * 50, "two"]
+    together = quality_classifier.text_statistics(pa.array(texts * 2, pa.large_string()))
+    alone = np.vstack([quality_classifier.text_statistics(pa.array([t], pa.large_string())) for t in texts * 2])
+    assert (together == alone).all()
+
+
 def test_alignment_counts_shingles_in_order():
     rng = random.Random(2)
     for _ in range(200):

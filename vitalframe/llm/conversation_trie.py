@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.store import checkpoint_table
+from .rows import join_crowded
 
 #: Cells in each of the sketch's two rows. A cell is one bit, so the sketch that is broadcast takes 16 MB at any input
 #: size. With more prefixes than cells fewer are proved unique, which costs time and changes no result.
@@ -66,10 +67,8 @@ def _with_members(prefixes: DataFrame) -> DataFrame:
     shared = prefixes.filter("may_share")
     nodes = checkpoint_table(prefixes.sparkSession, shared.groupBy("a", "b").agg(F.min("conv_id").alias("first"), F.count("*").alias("n"), F.count_if("is_last").alias("n_ends")))
     rows = nodes.agg(F.sum("n")).first()[0] or 0
-    hot = F.broadcast(nodes.filter(F.col("n") > rows * HOT_SHARE))
     alone = prefixes.filter("not may_share").select("*", F.col("conv_id").alias("first"), F.lit(1).cast("long").alias("n"), F.col("is_last").cast("long").alias("n_ends"))
-    rare = shared.join(hot, ["a", "b"], "left_anti").join(nodes, ["a", "b"])
-    return alone.unionByName(shared.join(hot, ["a", "b"])).unionByName(rare)
+    return alone.unionByName(join_crowded(shared, nodes, ["a", "b"], F.col("n") > rows * HOT_SHARE))
 
 
 def _end_digests(ends: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, ByteType, LongType, StructField, StructType
 
-from ..sources.store import checkpoint_table
+from ..sources.store import checkpoint_table, temporary_tables
 from . import words
 from .components import connected_components
 from .rows import keep_rows, row_keys
@@ -234,19 +234,19 @@ def open_pairs(entries: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _shingle_counts(texts: DataFrame) -> np.ndarray:
-    """How many labelled shingles of all `texts` fall in each of RARITY_BINS."""
+    """How many labelled shingles of all `texts` fall in each of RARITY_BINS; the executors add them up."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(RARITY_BINS, np.int64)
         for batch in batches:
             for start in range(0, len(batch), 500):
                 labelled = label_repeats(*_shingles_of(batch.column("words").slice(start, 500)))
-                counts += np.bincount((labelled % U64(RARITY_BINS)).astype(np.int64), minlength=RARITY_BINS)
-        if counts.any():
-            yield pa.RecordBatch.from_pydict({"counts": pa.array([counts.tobytes()], pa.binary())})
+                bins, each = np.unique((labelled % U64(RARITY_BINS)).astype(np.int32), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(bins), pa.array(each.astype(np.int64))], ["bin", "n"])
 
-    parts = texts.select("words").mapInArrow(run, "counts binary").rdd.map(lambda row: np.frombuffer(row["counts"], np.int64))
-    return parts.treeAggregate(np.zeros(RARITY_BINS, np.int64), np.add, np.add)
+    summed = texts.select("words").mapInArrow(run, "bin int, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(RARITY_BINS, np.int64)
+    counts[summed.column("bin").to_numpy()] = summed.column("n").to_numpy()
+    return counts
 
 
 def rare_shingles(texts: DataFrame) -> DataFrame:
@@ -320,21 +320,22 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     Texts without words, missing ones too, are equal. Other columns are ignored.
     """
     spark = docs.sparkSession
-    written = checkpoint_table(spark, _sketched(docs))
-    distinct = written.select("digest", "words", "sketches", "size", "profile").dropDuplicates(["digest"])
-    nodes = checkpoint_table(spark, distinct.withColumn("node", F.monotonically_increasing_id()))
-    entries = nodes.filter(F.length("words") > 0).select("node", F.explode("sketches").alias("sketch"))
-    near = checkpoint_table(spark, _verified(checkpoint_table(spark, centre_pairs(entries)), nodes))
-    roots = connected_components(near)
-    for further_pairs in (open_pairs, crowded_pairs):
-        so_far = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        links = _verified(checkpoint_table(spark, further_pairs(so_far, nodes)), nodes)
-        roots = connected_components(roots.toDF("a", "b").unionByName(links))
-    grouped = nodes.select("digest", "node").join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
-    members = checkpoint_table(spark, written.select("doc_id", "id_key", "text_key", "digest").join(grouped, "digest").withColumn("row", F.monotonically_increasing_id()))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("absent"), "doc_id", "row")).alias("first")
-    groups = members.groupBy("root").agg(first, F.count("*").alias("group_size"))
-    return members.join(groups, "root").select("doc_id", F.col("first.doc_id").alias("group_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), "id_key", "text_key")
+    with temporary_tables(spark) as outlast:
+        written = checkpoint_table(spark, _sketched(docs))
+        distinct = written.select("digest", "words", "sketches", "size", "profile").dropDuplicates(["digest"])
+        nodes = checkpoint_table(spark, distinct.withColumn("node", F.monotonically_increasing_id()))
+        entries = nodes.filter(F.length("words") > 0).select("node", F.explode("sketches").alias("sketch"))
+        near = checkpoint_table(spark, _verified(checkpoint_table(spark, centre_pairs(entries)), nodes))
+        roots = connected_components(near)
+        for further_pairs in (open_pairs, crowded_pairs):
+            so_far = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+            links = _verified(checkpoint_table(spark, further_pairs(so_far, nodes)), nodes)
+            roots = connected_components(roots.toDF("a", "b").unionByName(links))
+        grouped = nodes.select("digest", "node").join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
+        members = checkpoint_table(spark, written.select("doc_id", "id_key", "text_key", "digest").join(grouped, "digest").withColumn("row", F.monotonically_increasing_id()))
+        first = F.min(F.struct(F.col("doc_id").isNull().alias("absent"), "doc_id", "row")).alias("first")
+        groups = members.groupBy("root").agg(first, F.count("*").alias("group_size"))
+        return outlast(members.join(groups, "root").select("doc_id", F.col("first.doc_id").alias("group_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), "id_key", "text_key"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:

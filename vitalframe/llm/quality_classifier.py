@@ -58,9 +58,13 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     first = np.ones(len(pairs), bool)
     first[1:] = pairs[1:] != pairs[:-1]
     n_distinct = np.bincount(pairs[first] // max(1, len(distinct)), minlength=rows)
-    next_pair = np.sort((owner[1:] * 1_000_003 + codes[1:]) * 1_000_003 + codes[:-1])[: max(0, len(codes) - 1)] if len(codes) else pairs
-    repeated = next_pair[1:][next_pair[1:] == next_pair[:-1]]
-    n_repeated = np.bincount(np.clip(repeated // 1_000_003 // 1_000_003, 0, rows - 1), minlength=rows) if rows else np.zeros(0)
+    # Word pairs that occurred before in the same text; a pair never spans two texts.
+    within, kinds_of_pair = owner[1:] == owner[:-1], max(1, len(distinct)) ** 2
+    pair = (codes[1:] * max(1, len(distinct)) + codes[:-1])[within]
+    if rows * kinds_of_pair >= 2**63:
+        pair, kinds_of_pair = np.unique(pair, return_inverse=True)[1], len(pair)
+    pair = np.sort(owner[1:][within] * kinds_of_pair + pair)
+    n_repeated = np.bincount(pair[1:][pair[1:] == pair[:-1]] // kinds_of_pair, minlength=rows)
     per_byte, per_word = np.maximum(sizes, 1), np.maximum(n_words, 1)
     return np.column_stack([
         counts / per_byte[:, None],

@@ -19,15 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.store import checkpoint_table
+from ..sources.store import checkpoint_table, temporary_tables
 from . import words
-from .rows import row_keys
+from .rows import join_crowded, row_keys
 
 LENGTH, PART = 400, 32
 #: Bytes that are sorted at a time. Groups with more different text are compared by the hashes of their strings.
 BLOCK_BYTES = 1 << 20
 #: Texts are cut into pieces by blocks of half of 2 ** POSITION_BITS bytes.
 POSITION_BITS = 24
+#: A piece with more than this share of all occurrences is broadcast, so there are fewer than 1 / CROWDED_SHARE of them.
+CROWDED_SHARE = 1e-4
 U64 = np.uint64
 RANGES = "array<struct<start:int,end:int>>"
 
@@ -78,17 +80,21 @@ def repeated_starts(texts: list[bytes], length: int = LENGTH) -> list[np.ndarray
     inside[ends] = False
     symbols[inside] = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64) + len(texts)
     symbols[ends] = np.arange(len(texts))  # each text ends in a symbol of its own
-    # Suffixes in order, by doubling the length that they are sorted by.
+    # Suffixes in order, by multiplying the length that they are sorted by: as many ranks as fit make one number.
     rank, size = symbols, 1
     while True:
-        ahead = np.zeros(n, np.int64)
-        ahead[: n - size] = rank[size:] + 1
-        key = rank * (int(rank.max()) + 2) + ahead
+        kinds = int(rank.max()) + 2
+        parts = max(2, 62 // kinds.bit_length())
+        key = rank
+        for k in range(1, parts):
+            ahead = np.zeros(n, np.int64)
+            ahead[: max(0, n - k * size)] = rank[k * size :] + 1
+            key = key * kinds + ahead
         order = np.argsort(key)
         ordered = key[order]
         rank = np.empty(n, np.int64)
         rank[order] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
-        size *= 2
+        size *= parts
         if rank[order[-1]] == n - 1 or size >= n:
             break
     before = order - 1  # the position before each suffix, whose symbol is the transform
@@ -190,22 +196,26 @@ def _search_large(texts: DataFrame, length: int) -> DataFrame:
 def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """id_key, text_key and the ranges of bytes to remove, for the rows of `docs` that have any."""
     spark = docs.sparkSession
-    found = checkpoint_table(spark, _occurrences(docs, length))
-    groups = found.groupBy("group").agg(F.count("*").alias("n")).filter("n > 1").select("group")
-    shared = checkpoint_table(spark, found.join(groups, "group"))
-    contents = shared.groupBy("group", "content").agg(F.count("*").alias("copies"), F.min(F.struct("id_key", "text_key", "start", "end")).alias("at"))
-    contents = checkpoint_table(spark, contents)
-    several = contents.groupBy("group").agg(F.count("*").alias("n"), F.sum(F.col("at.end") - F.col("at.start")).alias("bytes")).filter("n > 1")
-    # A piece that occurs whole more than once repeats everywhere; the search is for those that differ.
-    wanted = contents.join(several, "group").select("group", "content", "bytes", "at.*").groupBy("id_key", "text_key").agg(F.collect_list(F.struct("group", "content", "bytes", "start", "end")).alias("cuts"))
-    rows = docs.select(*row_keys(docs), F.encode("text", "UTF-8").alias("data")).join(wanted, ["id_key", "text_key"]).dropDuplicates(["id_key", "text_key"])
-    cut = rows.select("data", F.explode("cuts").alias("c")).select("c.group", "c.content", "c.bytes", F.substr("data", F.col("c.start") + 1, F.col("c.end") - F.col("c.start")).alias("piece"))
-    texts = checkpoint_table(spark, cut)
-    searched = _search(texts.filter(F.col("bytes") <= 4 * BLOCK_BYTES), length).unionByName(_search_large(texts.filter(F.col("bytes") > 4 * BLOCK_BYTES), length))
-    whole = contents.filter("copies > 1").select("content", F.array(F.struct(F.lit(0).alias("start"), (F.col("at.end") - F.col("at.start")).alias("end"))).cast(RANGES).alias("ranges"))
-    every = whole.unionByName(searched.filter(F.size("ranges") > 0).join(whole, "content", "left_anti"))
-    placed = shared.join(every, "content").select("id_key", "text_key", F.expr("transform(ranges, r -> struct(r.start + start as start, r.end + start as end))").alias("ranges"))
-    return placed.groupBy("id_key", "text_key").agg(F.array_distinct(F.flatten(F.collect_list("ranges"))).alias("ranges"))
+    with temporary_tables(spark) as outlast:
+        found = checkpoint_table(spark, _occurrences(docs, length))
+        groups = checkpoint_table(spark, found.groupBy("group").agg(F.count("*").alias("n")).filter("n > 1"))
+        crowded = F.col("n") > found.count() * CROWDED_SHARE
+        shared = checkpoint_table(spark, join_crowded(found, groups, ["group"], crowded).drop("n"))
+        # Counted by content, so that a group with very many copies is a few rows from here on.
+        contents = checkpoint_table(spark, shared.groupBy("group", "content").agg(F.count("*").alias("copies"), F.min(F.struct("id_key", "text_key", "start", "end")).alias("at")))
+        several = contents.groupBy("group").agg(F.count("*").alias("n"), F.sum(F.col("at.end") - F.col("at.start")).alias("bytes")).filter("n > 1")
+        # A piece that occurs whole more than once repeats everywhere; the search is for those that differ.
+        wanted = contents.join(several, "group").select("group", "content", "bytes", "at.*").groupBy("id_key", "text_key").agg(F.collect_list(F.struct("group", "content", "bytes", "start", "end")).alias("cuts"))
+        rows = docs.select(*row_keys(docs), F.encode("text", "UTF-8").alias("data")).join(wanted, ["id_key", "text_key"]).dropDuplicates(["id_key", "text_key"])
+        cut = rows.select("data", F.explode("cuts").alias("c")).select("c.group", "c.content", "c.bytes", F.substr("data", F.col("c.start") + 1, F.col("c.end") - F.col("c.start")).alias("piece"))
+        texts = checkpoint_table(spark, cut)
+        searched = _search(texts.filter(F.col("bytes") <= 4 * BLOCK_BYTES), length).unionByName(_search_large(texts.filter(F.col("bytes") > 4 * BLOCK_BYTES), length))
+        whole = contents.filter("copies > 1").select("content", F.array(F.struct(F.lit(0).alias("start"), (F.col("at.end") - F.col("at.start")).alias("end"))).cast(RANGES).alias("ranges"), "copies")
+        once = searched.filter(F.size("ranges") > 0).join(whole, "content", "left_anti").withColumn("copies", F.lit(1).cast("long"))
+        every = checkpoint_table(spark, whole.unionByName(once))
+        placed = join_crowded(shared, every, ["content"], F.col("copies") > shared.count() * CROWDED_SHARE)
+        placed = placed.select("id_key", "text_key", F.expr("transform(ranges, r -> struct(r.start + start as start, r.end + start as end))").alias("ranges"))
+        return outlast(placed.groupBy("id_key", "text_key").agg(F.array_distinct(F.flatten(F.collect_list("ranges"))).alias("ranges")))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:

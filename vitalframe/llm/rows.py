@@ -16,3 +16,13 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     rows = docs.select(*row_keys(docs), F.struct(*[docs[c] for c in docs.columns]).alias("document"))
     found = rows.join(kept.select("id_key", "text_key"), ["id_key", "text_key"], "left_semi")
     return found.dropDuplicates(["id_key", "text_key"]).select("document.*")
+
+
+def join_crowded(rows: DataFrame, facts: DataFrame, keys: list[str], crowded: Column) -> DataFrame:
+    """The inner join of `rows` with `facts`, which has one row per key.
+
+    Facts that `crowded` marks, a bounded number, are broadcast, so that the many
+    rows that they belong to stay where they are. The rest is shuffled.
+    """
+    hot = F.broadcast(facts.filter(crowded))
+    return rows.join(hot, keys).unionByName(rows.join(hot.select(keys), keys, "left_anti").join(facts, keys))
