@@ -294,7 +294,8 @@ def crowded_pairs(entries: DataFrame, nodes: DataFrame) -> DataFrame:
     rare = checkpoint_table(spark, rare_shingles(texts))
     shared = rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max(F.struct("family", "root"))["root"].alias("main"))
     met = rare.join(shared.filter("low < high").select("shingle", "main"), "shingle").withColumn("outside", F.col("root") != F.col("main"))
-    text = F.struct("size", "node", "root", "place")
+    met = met.join(nodes.select("node", "profile"), "node")
+    text = F.struct("size", "node", "root", "place", "profile")
     overlap = LEAST_SIMILARITY / (1 + LEAST_SIMILARITY)
     # The shorter text of a similar pair has the shingle among still fewer.
     shorter = met.filter(F.col("place") <= F.col("size") * (1 - 2 * overlap) + 1e-6).select("shingle", (~F.col("outside")).alias("outsiders"), text.alias("one"))
@@ -303,11 +304,10 @@ def crowded_pairs(entries: DataFrame, nodes: DataFrame) -> DataFrame:
     enough = follow >= (F.col("one.size") + F.col("other.size")) * overlap - 1e-6
     in_order = (F.col("one.size") < F.col("other.size")) | ((F.col("one.size") == F.col("other.size")) & (F.col("one.node") < F.col("other.node")))
     same = (F.col("s.shingle") == F.col("l.shingle")) & (F.col("s.outsiders") == F.col("l.outsiders"))
-    pairs = shorter.alias("s").join(longer.alias("l"), same & (F.col("one.root") != F.col("other.root")) & in_order & enough)
-    pairs = pairs.select(*_ordered("one.node", "other.node")).distinct()
-    described = nodes.select("node", F.struct("size", "profile").alias("text"))
-    pairs = pairs.join(described.toDF("a", "text_a"), "a").join(described.toDF("b", "text_b"), "b")
-    return pairs.filter(may_be_similar(F.col("text_a"), F.col("text_b"))).select("a", "b")
+    # Profiles are compared where texts meet, so that unlike pairs are never made.
+    alike = in_order & enough & may_be_similar(F.col("one"), F.col("other"))
+    pairs = shorter.alias("s").join(longer.alias("l"), same & (F.col("one.root") != F.col("other.root")) & alike)
+    return pairs.select(*_ordered("one.node", "other.node")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
