@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from vitalframe.functions.columns import hour_of_stay, parse_number, risk_category
+from vitalframe.operators import measures as M
 from vitalframe.operators import quality as Q
 from vitalframe.operators import reports as R
 from vitalframe.operators import star as S
@@ -260,6 +261,44 @@ def test_attribute_upsert_is_independent_of_batching(spark, tmp_path):
     assert {k: tuple(v) for k, v in merged.items()} == {k: tuple(v) for k, v in whole.items()}
 
 
+def test_attribute_history_is_independent_of_batching(spark, tmp_path):
+    days = [dt.datetime(2150, 1, d) for d in range(1, 6)]
+    schema = "subject_id string, age double, gender string, outcome string, admitted_at timestamp_ntz, updated_at timestamp_ntz"
+    rows = [
+        ("p1", 70.0, "M", None, days[0], days[0]),
+        ("p1", 70.0, " m ", None, days[0], days[1]),
+        ("p1", 71.0, "M", None, days[0], days[2]),
+        ("p1", 70.0, "M", None, days[0], days[3]),
+        ("p1", 70.0, "M", "died", days[0], days[3]),
+        (None, 50.0, "F", None, days[0], days[0]),
+        ("p2", None, None, None, None, days[4]),
+    ]
+    want = [
+        ("p1", days[0], days[2], False, 70.0, "M", None),
+        ("p1", days[2], days[3], False, 71.0, "M", None),
+        ("p1", days[3], None, True, 70.0, "M", "Died"),
+        ("p2", days[4], None, True, None, None, None),
+    ]
+    # Late corrections: the row that splits a period comes last, and one row is sent twice.
+    splits = [[rows], [rows[3:4] + rows[:2], rows[4:], rows[2:4]]]
+    for k, batches in enumerate(splits):
+        for batch in batches:
+            got = REG.merge_attribute_history(spark, str(tmp_path / f"states{k}"), spark.createDataFrame(batch, schema))
+        assert sorted((tuple(r) for r in got.collect()), key=lambda r: r[:2]) == want
+
+
+def test_patients_are_counted_across_bitmaps(spark):
+    """Keys far apart lie in different bitmaps; a fact row without a patient counts for none."""
+    keys = [1, 2, 32768, 32769, 100000, 100000, None]
+    star = spark.createDataFrame(
+        [(k, 90.0 + i, 80.0, 0, 0, "NIV", "High", "Day" if i % 2 else "Night", 1, "Early", "Valid") for i, k in enumerate(keys)],
+        "patient_key long, spo2 double, heart_rate double, hypoxemia int, tachypnea int, ventilation_type string, risk_category string, shift string, day_of_stay int, period string, quality_flag string",
+    )
+    patients = spark.createDataFrame([(1, 2.0, "NIV", "High")], "patient_key long, monitoring_hours double, ventilation_type string, risk_category string")
+    rows = M.bi_measures_any_slicer(star, patients).where("ventilation_type = 'All' AND risk_category = 'All' AND day_of_stay = 'All' AND period = 'All' AND quality_flag = 'All'").collect()
+    assert {r["shift"]: r.patient_count for r in rows} == {"All": 5, "Day": 3, "Night": 3}
+
+
 def test_ordered_position_equals_row_number(spark):
     rows = [("a", h / 7.0, f"r{h % 3}") for h in range(500)] + [("b", 1.0, "r0")]
     df = spark.createDataFrame(rows, "subject_id string, hours double, record_name string")

@@ -10,6 +10,8 @@ rows.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,39 @@ def fact_measures(t: Thresholds = DEFAULT, count_missing: bool = True) -> list[C
     ]
 
 
+def fact_totals(t: Thresholds = DEFAULT) -> list[Column]:
+    """Sums and counts over fact rows, from which `measures_of_totals` has the fact measures of any group."""
+    return [
+        F.count(F.lit(1)).alias("n"),
+        F.sum("spo2").alias("spo2_sum"),
+        F.count("spo2").alias("spo2_n"),
+        F.sum("heart_rate").alias("hr_sum"),
+        F.count("heart_rate").alias("hr_n"),
+        F.count_if(F.col("hypoxemia") == 1).alias("low"),
+        F.count_if(F.col("tachypnea") == 1).alias("fast"),
+        F.count_if(F.coalesce("spo2", F.lit(0.0)) < t.spo2_target).alias("below"),
+    ]
+
+
+TOTALS = ("n", "spo2_sum", "spo2_n", "hr_sum", "hr_n", "low", "fast", "below")
+
+
+def totals_by_key(fact: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
+    """Fact rows reduced to one row per patient, hour and quality key, so that few rows meet the dimensions."""
+    return fact.groupBy("patient_key", "hour_key", "quality_key").agg(*fact_totals(t))
+
+
+def measures_of_totals() -> dict[str, Column]:
+    """The fact measures but for the number of patients, over rows with TOTALS."""
+    return {
+        "avg_spo2": F.try_divide(F.sum("spo2_sum"), F.sum("spo2_n")),
+        "hypoxemia_pct": safe_pct(F.sum("low"), F.sum("n")),
+        "below_target": F.sum("below"),
+        "tachypnea_pct": safe_pct(F.sum("fast"), F.sum("n")),
+        "avg_heart_rate": F.try_divide(F.sum("hr_sum"), F.sum("hr_n")),
+    }
+
+
 def patient_measures() -> list[Column]:
     return [
         F.sum("monitoring_hours").alias("monitoring_hours"),
@@ -66,10 +101,11 @@ def bi_measures_any_slicer(star: DataFrame, dim_pat: DataFrame, t: Thresholds =
     """The eight measures for every combination of slicer settings that a fact row passes.
 
     A slicer is set to one value or to 'All'; a missing attribute is the value
-    '(Blank)'. Fact rows are first reduced to one row per patient and
-    combination of values, and only those are counted under all settings.
-    Monitoring hours follow the two patient slicers; the count of high-risk
-    patients has a risk filter of its own and follows the ventilation type only.
+    '(Blank)'. Fact rows are first reduced to one row per combination of values,
+    with its patients as a bitmap over their dense keys, so what is counted
+    under all settings has no row per patient. Monitoring hours follow the two
+    patient slicers; the count of high-risk patients has a risk filter of its
+    own and follows the ventilation type only.
     """
 
     def values(names: tuple[str, ...]) -> list[Column]:
@@ -78,23 +114,18 @@ def bi_measures_any_slicer(star: DataFrame, dim_pat: DataFrame, t: Thresholds =
     def settings(names: tuple[str, ...]) -> list[Column]:
         return [F.coalesce(c, F.lit(NO_FILTER)).alias(c) for c in names]
 
-    reduced = star.groupBy("patient_key", *values(SLICERS)).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("spo2").alias("spo2_sum"),
-        F.count("spo2").alias("spo2_n"),
-        F.sum("heart_rate").alias("hr_sum"),
-        F.count("heart_rate").alias("hr_n"),
-        F.count_if(F.col("hypoxemia") == 1).alias("low"),
-        F.count_if(F.col("tachypnea") == 1).alias("fast"),
-        F.count_if(F.coalesce("spo2", F.lit(0.0)) < t.spo2_target).alias("below"),
-    )
-    fact = reduced.cube(*SLICERS).agg(
-        F.try_divide(F.sum("spo2_sum"), F.sum("spo2_n")).alias("avg_spo2"),
-        safe_pct(F.sum("low"), F.sum("n")).alias("hypoxemia_pct"),
-        F.count_distinct("patient_key").alias("patient_count"),
-        F.sum("below").alias("below_target"),
-        safe_pct(F.sum("fast"), F.sum("n")).alias("tachypnea_pct"),
-        F.try_divide(F.sum("hr_sum"), F.sum("hr_n")).alias("avg_heart_rate"),
+    def sums() -> list[Column]:
+        return [F.sum(c).alias(c) for c in TOTALS]
+
+    # A bitmap holds 32,768 keys; the bucket says which.
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position("patient_key")).alias("patients")
+    by_patient = star.groupBy("patient_key", *values(SLICERS)).agg(*fact_totals(t))
+    reduced = by_patient.groupBy(*SLICERS, F.bitmap_bucket_number("patient_key").alias("bucket")).agg(*sums(), bits)
+    chosen = [[*names, "bucket"] for k in range(len(SLICERS) + 1) for names in combinations(SLICERS, k)]
+    merged = reduced.groupingSets(chosen, *SLICERS, "bucket").agg(*sums(), F.bitmap_or_agg("patients").alias("patients"))
+    fact = merged.groupBy(*SLICERS).agg(
+        *[c.alias(name) for name, c in measures_of_totals().items()],
+        F.sum(F.bitmap_count("patients")).alias("patient_count"),
     )
     fact = fact.withColumns(dict(zip(SLICERS, settings(SLICERS), strict=True)))
     patients = dim_pat.select("patient_key", "monitoring_hours", *values(SLICERS[:2]))
@@ -105,14 +136,18 @@ def bi_measures_any_slicer(star: DataFrame, dim_pat: DataFrame, t: Thresholds =
     return joined.withColumn("high_risk_count", F.coalesce("high_risk_count", F.lit(0))).select(*SLICERS, *MEASURE_COLUMNS)
 
 
-def bi_measures_by_slice(star: DataFrame, dim_pat: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
+def bi_measures_by_slice(star: DataFrame, dim_pat: DataFrame) -> DataFrame:
     """Measures per (ventilation_type, shift, is_valid_for_analysis) slice of the star join.
 
-    Fact rows whose patient or hour does not resolve are left out. Patient
-    measures respond to the ventilation-type slicer only.
+    `star` is `totals_by_key` with the dimensions joined. Fact rows whose patient
+    or hour does not resolve are left out. Patient measures respond to the
+    ventilation-type slicer only.
     """
     resolved = star.where(F.col("subject_id").isNotNull() & F.col("shift").isNotNull())
-    f = resolved.groupBy("ventilation_type", "shift", "is_valid_for_analysis").agg(*fact_measures(t))
+    f = resolved.groupBy("ventilation_type", "shift", "is_valid_for_analysis").agg(
+        *[c.alias(name) for name, c in measures_of_totals().items()],
+        F.count_distinct("patient_key").alias("patient_count"),
+    )
     p = dim_pat.groupBy(F.col("ventilation_type").alias("_vt")).agg(*patient_measures())
     return f.join(p, F.col("ventilation_type").eqNullSafe(F.col("_vt")), "left").select(
         "ventilation_type",
@@ -130,17 +165,14 @@ def bi_measures_by_slice(star: DataFrame, dim_pat: DataFrame, t: Thresholds = DE
 
 
 def temporal_breakdown(star: DataFrame) -> DataFrame:
-    """Measures by shift, by day of stay and by period, in one grouping-sets pass."""
+    """Measures by shift, by day of stay and by period, in one grouping-sets pass over `totals_by_key` with the dimensions joined."""
     resolved = star.where(F.col("shift").isNotNull()).withColumn("day", F.col("day_of_stay").cast("string"))
-    rows = F.count(F.lit(1))
+    measures = measures_of_totals()
     g = resolved.groupingSets([["shift"], ["day"], ["period"]], "shift", "day", "period").agg(
         F.grouping_id().alias("_gid"),
-        rows.alias("rows"),
+        F.sum("n").alias("rows"),
         F.count_distinct("patient_key").alias("patients"),
-        F.avg("spo2").alias("avg_spo2"),
-        F.avg("heart_rate").alias("avg_heart_rate"),
-        safe_pct(F.count_if(F.col("hypoxemia") == 1), rows).alias("hypoxemia_pct"),
-        safe_pct(F.count_if(F.col("tachypnea") == 1), rows).alias("tachypnea_pct"),
+        *[measures[name].alias(name) for name in ("avg_spo2", "avg_heart_rate", "hypoxemia_pct", "tachypnea_pct")],
     )
     # grouping_id bits follow (shift, day, period): the grouped column has bit 0.
     dimension = F.when(F.col("_gid") == 3, "shift").when(F.col("_gid") == 5, "day_of_stay").otherwise("period")

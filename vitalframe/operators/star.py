@@ -19,18 +19,6 @@ from .keys import dense_index
 from .summary import PATIENT_SUMMARY_BODY_SQL
 from .vitals import BUILD_VITALS_SQL
 
-FACT_COLUMNS = (
-    "patient_key",
-    "hour_key",
-    "quality_key",
-    "heart_rate",
-    "respiratory_rate",
-    "spo2",
-    "hypoxemia",
-    "tachypnea",
-    "spo2_variability",
-)
-
 
 def dim_patient(summary: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
     """Patient dimension with a dense surrogate key in (subject_id, ventilation_type) order.
@@ -198,12 +186,12 @@ def merged_hours(parts: DataFrame) -> DataFrame:
 
 
 def star_join(fact: DataFrame, dim_pat: DataFrame, dim_t: DataFrame, dim_q: DataFrame) -> DataFrame:
-    """Fact rows with their dimension attributes; unresolved keys give NULL attributes."""
+    """Fact rows, or totals of them by key, with their dimension attributes; unresolved keys give NULL attributes."""
     p = dim_pat.select("patient_key", "subject_id", "ventilation_type", "risk_category")
     h = dim_t.select("hour_key", "shift", "day_of_stay", "period")
     q = dim_q.select("quality_key", "quality_flag", "is_valid_for_analysis")
     return fact.join(p, "patient_key", "left").join(h, "hour_key", "left").join(q, "quality_key", "left").select(
-        *FACT_COLUMNS,
+        *fact.columns,
         "subject_id",
         "ventilation_type",
         "risk_category",

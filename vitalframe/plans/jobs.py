@@ -93,6 +93,12 @@ def star_join_of(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[st
     return S.star_join(s["fact_vitals"], s["dim_patient"], s["dim_time"], s["dim_quality"]), s
 
 
+def _star_totals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The star join over totals by fact key instead of fact rows."""
+    s = star_of(spark, data_dir)
+    return S.star_join(M.totals_by_key(s["fact_vitals"]), s["dim_patient"], s["dim_time"], s["dim_quality"]), s
+
+
 def loaded_extract_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.load_vitals_extract(T.vitals_extract(spark, data_dir))
 
@@ -366,7 +372,9 @@ def vitals_by_support_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subject_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return REG.subject_attribute_history(T.subjects(spark, data_dir))
+    """Registry feed merged into the saved attribute states; the periods they make."""
+    path = f"{_out(spark, 'subject_attribute_history', data_dir)}/states"
+    return REG.merge_attribute_history(spark, path, T.subjects(spark, data_dir))
 
 
 def bi_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,12 +383,12 @@ def bi_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bi_measures_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    star, s = star_join_of(spark, data_dir)
+    star, s = _star_totals(spark, data_dir)
     return M.bi_measures_by_slice(star, s["dim_patient"])
 
 
 def temporal_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.temporal_breakdown(star_join_of(spark, data_dir)[0])
+    return M.temporal_breakdown(_star_totals(spark, data_dir)[0])
 
 
 def below_target_recorded(spark: SparkSession, data_dir: str) -> DataFrame:

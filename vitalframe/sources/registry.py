@@ -59,29 +59,40 @@ def merge_subject_attributes(spark: SparkSession, path: str, subjects: DataFrame
     return upsert(spark, path, normalise_attributes(subjects, t), reduce_latest_attributes)
 
 
-def subject_attribute_history(subjects: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
-    """The periods in which a subject's age, gender and outcome stayed the same.
-
-    Of several states at one time the one counts that `latest_subject_attributes`
-    would take. The result does not depend on the order of the feed.
-    """
-    rows = normalise_attributes(subjects, t).where(F.col("subject_id").isNotNull())
+def reduce_attribute_states(rows: DataFrame) -> DataFrame:
+    """One row per subject and time: of several states the one that `latest_subject_attributes` would take."""
     ranked = [c for name in ("outcome", "gender", "age") for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
-    states = rows.groupBy("subject_id", "updated_at").agg(F.min(F.struct(*ranked)).alias("state"))
+    states = rows.where(F.col("subject_id").isNotNull()).groupBy("subject_id", "updated_at").agg(F.min(F.struct(*ranked)).alias("state"))
+    return states.select("subject_id", "updated_at", "state.age", "state.gender", "state.outcome")
+
+
+def attribute_periods(states: DataFrame) -> DataFrame:
+    """Neighbouring states of a subject that are equal, joined to periods."""
     over_time = Window.partitionBy("subject_id").orderBy("updated_at")
-    starts = states.withColumn("_before", F.lag("state").over(over_time)).where(~F.col("state").eqNullSafe(F.col("_before")))
+    state = F.struct("age", "gender", "outcome")
+    starts = states.withColumn("_before", F.lag(state).over(over_time)).where(~state.eqNullSafe(F.col("_before")))
     valid_to = F.lead("updated_at").over(over_time)
     return starts.select(
         "subject_id",
         F.col("updated_at").alias("valid_from"),
         valid_to.alias("valid_to"),
         valid_to.isNull().alias("is_current"),
-        "state.age",
-        "state.gender",
-        "state.outcome",
+        "age",
+        "gender",
+        "outcome",
     )
 
 
+def merge_attribute_history(spark: SparkSession, path: str, subjects: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
+    """The periods in which a subject's age, gender and outcome stayed the same.
+
+    A batch of registry rows is merged into the states saved at `path`. Batches
+    may come in any order, late corrections and resent rows included.
+    """
+    rows = normalise_attributes(subjects, t).select("subject_id", "updated_at", "age", "gender", "outcome")
+    return attribute_periods(upsert(spark, path, rows, reduce_attribute_states))
+
+
 LABEL_STATE_COLUMNS = ("subject_id", "label_id", "recorded_at", "support_type")
 
 
