@@ -1,9 +1,11 @@
 """Jobs that write tables, stream or resume: results equal the one-shot batch build."""
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_frames_match
+from vitalframe.operators import quality as Q
 from vitalframe.plans import export as EXP
 from vitalframe.plans import jobs
 from vitalframe.session import output_root
@@ -63,6 +65,17 @@ def test_full_run_reports_every_step(spark, sf0001):
     assert rep["overall"] == "SUCCESS"
 
 
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_gates_observed_during_the_write_equal_a_scan(spark, request, which, tmp_path):
+    out = str(tmp_path / "run")
+    steps = {r.step: r for r in EXP.full_run(spark, request.getfixturevalue(which), out).collect()}
+    saved = read_saved(spark, f"{out}/vitals")
+    etl = Q.gate_etl(saved).first()
+    assert steps["etl"].details == f"{etl.rows} rows, {etl.patients} patients"
+    scanned = Q.quality_step(Q.gate_completeness(saved), Q.gate_range(saved), Q.gate_duplicates(saved)).first()
+    assert steps["quality"] == scanned
+
+
 def test_skip_etl_run_uses_extract(spark, sf0001):
     rep = {r.step: r.status for r in jobs.run_skip_etl(spark, sf0001).collect()}
     assert rep["source"] == "SKIP" and rep["etl"] == "SKIP" and rep["export"] == "PASS"

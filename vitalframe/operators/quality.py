@@ -19,31 +19,46 @@ def _rows_of(structs: list[Column]) -> Column:
     return F.explode(F.array(*structs)).alias("r")
 
 
-def gate_completeness(vitals: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
-    """Share of non-missing SpO2, RR and HR against the completeness target."""
-    agg = vitals.agg(F.count(F.lit(1)).alias("total"), *[F.count(v).alias(v) for v in GATE_VARIABLES])
+def gate_counts(t: Thresholds = DEFAULT) -> list[Column]:
+    """Counts behind the row, completeness and range gates; a write can observe them, which saves a scan."""
+    return [
+        F.count(F.lit(1)).alias("total"),
+        *[F.count(v).alias(v) for v in GATE_VARIABLES],
+        F.count_if(spo2_out_of_range("spo2", t)).alias("out_of_range"),
+    ]
+
+
+def completeness_of(counts: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
+    """The completeness gate from one row of `gate_counts`."""
     rows = [
         F.struct(F.lit(v).alias("variable"), F.col("total").alias("total"), F.col(v).alias("non_null"))
         for v in GATE_VARIABLES
     ]
-    out = agg.select(_rows_of(rows)).select("r.*")
+    out = counts.select(_rows_of(rows)).select("r.*")
     pct = safe_pct(F.col("non_null"), F.col("total"))
     return out.withColumn("pct", pct).withColumn(
         "issue", F.coalesce(F.col("pct") < t.completeness_target_pct, F.lit(False))
     )
 
 
-def gate_range(vitals: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
-    """Share of recorded SpO2 outside the valid range; an issue above the tolerance."""
-    agg = vitals.agg(
-        F.count("spo2").alias("non_null"),
-        F.count_if(spo2_out_of_range("spo2", t)).alias("out_of_range"),
-    )
-    return agg.withColumn("pct", safe_pct(F.col("out_of_range"), F.col("non_null"))).withColumn(
+def range_of(counts: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
+    """The range gate from one row of `gate_counts`."""
+    known = counts.select(F.col("spo2").alias("non_null"), "out_of_range")
+    return known.withColumn("pct", safe_pct(F.col("out_of_range"), F.col("non_null"))).withColumn(
         "issue", F.coalesce(F.col("pct") > t.out_of_range_tolerance_pct, F.lit(False))
     )
 
 
+def gate_completeness(vitals: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
+    """Share of non-missing SpO2, RR and HR against the completeness target."""
+    return completeness_of(vitals.agg(*gate_counts(t)), t)
+
+
+def gate_range(vitals: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
+    """Share of recorded SpO2 outside the valid range; an issue above the tolerance."""
+    return range_of(vitals.agg(*gate_counts(t)), t)
+
+
 def duplicate_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows whose key occurs more than once, counting every such row; NULL keys compare equal.
 
@@ -59,6 +74,12 @@ def gate_duplicates(vitals: DataFrame) -> DataFrame:
     return duplicate_rows(vitals, keys).withColumn("issue", F.col("duplicate_rows") > 0)
 
 
+def etl_of(counts: DataFrame, patients: DataFrame) -> DataFrame:
+    """The row gate from one row of `gate_counts` and any table that has all subjects."""
+    agg = counts.select(F.col("total").alias("rows")).crossJoin(patients.agg(F.count_distinct("subject_id").alias("patients")))
+    return agg.withColumn("status", F.when(F.col("rows") == 0, "FAIL").otherwise("PASS"))
+
+
 def gate_etl(vitals: DataFrame) -> DataFrame:
     agg = vitals.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("subject_id").alias("patients"))
     return agg.withColumn("status", F.when(F.col("rows") == 0, "FAIL").otherwise("PASS"))

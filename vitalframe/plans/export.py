@@ -7,7 +7,7 @@ DataFrame) start from the written files instead of recomputing the lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import quality as Q
@@ -33,11 +33,24 @@ def _no_nan(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def _write_observed(spark: SparkSession, vitals: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """The vitals as written, and one row of `gate_counts` taken during the write."""
+    seen = Observation()
+    saved = overwrite_and_reload(spark, vitals.observe(seen, *Q.gate_counts()), path)
+    counts = saved.agg(*Q.gate_counts())
+    # Spark may skip the observed step of a plan that turns out to be empty.
+    return saved, spark.createDataFrame([seen.get], counts.schema) if seen.get else counts
+
+
+def _save_with_counts(spark: SparkSession, vitals: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    saved, counts = _write_observed(spark, _no_nan(vitals), f"{out}/vitals")
+    write_table(_no_nan(SU.patient_summary(saved)), f"{out}/patient_summary")
+    return saved, counts
+
+
 def save_vitals_and_summary(spark: SparkSession, vitals: DataFrame, out: str) -> DataFrame:
     """Overwrite the saved vitals, then the patient summary computed from the written vitals."""
-    saved = overwrite_and_reload(spark, _no_nan(vitals), f"{out}/vitals")
-    write_table(_no_nan(SU.patient_summary(saved)), f"{out}/patient_summary")
-    return saved
+    return _save_with_counts(spark, vitals, out)[0]
 
 
 def vitals_from_files(spark: SparkSession, header_files: DataFrame, signal_files: DataFrame, labels: DataFrame, out: str) -> DataFrame:
@@ -136,12 +149,14 @@ def full_run(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     vitals_path = f"{out}/vitals"
     if source["status"] == "FAIL" and current_version(spark, vitals_path):
         vitals = read_saved(spark, vitals_path)
+        counts, patients = vitals.agg(*Q.gate_counts()), vitals
     else:
         vitals = V.build_vitals(T.samples(spark, data_dir), T.records(spark, data_dir), T.support_labels(spark, data_dir))
-        vitals = save_vitals_and_summary(spark, vitals, out)
-    etl = _one(Q.gate_etl(vitals))
+        vitals, counts = _save_with_counts(spark, vitals, out)
+        patients = read_saved(spark, f"{out}/patient_summary")
+    etl = _one(Q.etl_of(counts, patients))
     steps.append(_step(spark, "etl", etl["status"], f"{etl['rows']} rows, {etl['patients']} patients"))
-    quality = Q.quality_step(Q.gate_completeness(vitals), Q.gate_range(vitals), Q.gate_duplicates(vitals))
+    quality = Q.quality_step(Q.completeness_of(counts), Q.range_of(counts), Q.gate_duplicates(vitals))
     steps.append(quality)
 
     if etl["status"] == "FAIL":
@@ -160,9 +175,9 @@ def full_run(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
 
 def skip_etl_run(spark: SparkSession, vitals: DataFrame, out: str) -> DataFrame:
     """Quality gate and star export from already saved vitals (here a loaded extract)."""
-    saved = overwrite_and_reload(spark, vitals, f"{out}/input_vitals")
+    saved, counts = _write_observed(spark, vitals, f"{out}/input_vitals")
     steps = [_step(spark, "source", "SKIP", "skip-ETL run"), _step(spark, "etl", "SKIP", "vitals read from saved rows")]
-    steps.append(Q.quality_step(Q.gate_completeness(saved), Q.gate_range(saved), Q.gate_duplicates(saved)))
+    steps.append(Q.quality_step(Q.completeness_of(counts), Q.range_of(counts), Q.gate_duplicates(saved)))
     written = write_star(spark, saved, f"{out}/star")
     write_manifest(spark, written, f"{out}/star")
     steps.append(_step(spark, "export", "PASS", "star tables written"))
