@@ -287,6 +287,42 @@ def test_attribute_history_is_independent_of_batching(spark, tmp_path):
         assert sorted((tuple(r) for r in got.collect()), key=lambda r: r[:2]) == want
 
 
+def test_facts_are_not_shuffled_by_quality_key(spark):
+    classes = S.dim_quality(spark)
+    assert [tuple(r) for r in classes.orderBy("quality_key").collect()] == [(1, "Valid", True), (2, "Out_of_range", False), (3, "Suspicious", False)]
+    fact = spark.range(10).select((F.col("id") % 4).cast("int").alias("quality_key"))
+    plan = fact.join(classes, "quality_key", "left")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_manifest_lists_tables_and_relationships(spark):
+    names = ("fact_vitals", "dim_patient", "dim_time", "dim_quality")
+    rows = S.model_manifest(spark, {name: spark.range(k) for k, name in enumerate(names)}).collect()
+    assert [(r.name, r.type, r.row_count) for r in rows if r.kind == "table"] == [
+        ("fact_vitals", "fact", 0),
+        ("dim_patient", "dimension", 1),
+        ("dim_time", "dimension", 2),
+        ("dim_quality", "dimension", 3),
+    ]
+    assert [(r.from_table, r.to_table, r.join_column) for r in rows if r.kind == "relationship"] == [
+        ("fact_vitals", "dim_patient", "patient_key"),
+        ("fact_vitals", "dim_time", "hour_key"),
+        ("fact_vitals", "dim_quality", "quality_key"),
+    ]
+
+
+def test_gate_report_has_every_step_and_the_overall_verdict(spark):
+    source = spark.createDataFrame([(3, "PASS")], "subjects long, status string")
+    etl = spark.createDataFrame([(0, 0, "FAIL")], "rows long, patients long, status string")
+    quality = spark.createDataFrame([("quality", "WARN", "Duplicate rows: 2")], "step string, status string, details string")
+    assert [tuple(r) for r in Q.gate_report(source, etl, quality).collect()] == [
+        ("source", "PASS", "3 subjects"),
+        ("etl", "FAIL", "0 rows, 0 patients"),
+        ("quality", "WARN", "Duplicate rows: 2"),
+        ("overall", "FAILED", None),
+    ]
+
+
 def test_patients_are_counted_across_bitmaps(spark):
     """Keys far apart lie in different bitmaps; a fact row without a patient counts for none."""
     keys = [1, 2, 32768, 32769, 100000, 100000, None]

@@ -67,10 +67,13 @@ def dim_time_covering(fact: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
 
 
 def dim_quality(spark: SparkSession) -> DataFrame:
-    """The three quality classes; only 'Valid' rows are fit for analysis."""
-    return spark.createDataFrame(
-        list(QUALITY_CLASSES), "quality_key int, quality_flag string, is_valid_for_analysis boolean"
-    )
+    """The three quality classes; only 'Valid' rows are fit for analysis.
+
+    As literal rows their size is known to Spark, so joins never shuffle a fact
+    by its three quality keys.
+    """
+    rows = ", ".join(f"({key}, '{flag}', {valid})" for key, flag, valid in QUALITY_CLASSES)
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS classes(quality_key, quality_flag, is_valid_for_analysis)")
 
 
 def quality_flag_export(df: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
