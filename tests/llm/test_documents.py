@@ -187,6 +187,16 @@ def test_looser_forms_of_personal_data_are_added(spark):
     assert {i: [texts[i][s.start : s.end] for s in got[i].spans] for i in texts} == {i: [v[1]] for i, v in loose.items()} | {i: [] for i in others}
 
 
+def test_personal_data_in_long_texts(spark):
+    """Made-up rows of digits and an address with very many parts."""
+    texts = {1: "1 2 3 4 5 6 7 8 " * 5000, 2: "a@" + "b.c" * 20000, 3: "10.1.2.3, " * 3000 + "x@y.org"}
+    found = personal_data.candidates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).select("doc_id", "base.start", "base.end", "around.before")
+    got = {r.doc_id: r for r in found.collect()}
+    assert (got[1].start, got[2].start, got[2].end) == ([], [0], [len(texts[2])])
+    assert got[3].start == [len(texts[3]) - 7, *range(0, 30000, 10)]
+    assert got[3].before == [texts[3][max(0, s - personal_data.AROUND) : s] for s in got[3].start]
+
+
 def test_quality_counts(docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], tokeniser_quality.VOCABULARY)
     text = dict((r[0], r[1]) for r in corpus())

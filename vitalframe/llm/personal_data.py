@@ -11,6 +11,7 @@ searched where they are read and nothing is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
@@ -27,8 +28,12 @@ STRICT = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: The same matches, found faster in long runs of characters that hold none.
-SEARCHED = STRICT | {"email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"}
+#: The same matches in a form that never steps back, so that neither the time nor the stack grows with a long run of characters.
+SEARCHED = STRICT | {
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "card": r"[0-9](?:[\x20-]?[0-9])++",
+}
 #: What a text must hold to have a strict match at all.
 MARKS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 #: Looser forms: addresses spelled out, spaced or odd IP numbers, cards with other separators, phones without a plus.
@@ -47,6 +52,8 @@ JOINED_BEFORE, JOINED_AFTER = r"[A-Za-z0-9_=][._/-]?$", r"^[._/-]?[A-Za-z0-9_=]"
 FEATURES = ("kind", "length", "digits", "separators", "luhn", "plus", "at", "dots", "context", "largest_part", "named", "joined")
 #: Characters kept on each side of a strict match.
 AROUND = 24
+#: Matches, and characters, that are handled together in a long text.
+BLOCK = 256
 #: Strict matches of each kind that examples are made from.
 TRAINING_SPANS, TREES, DEPTH = 1_000, 10, 4
 #: An added span's score is one at which this share of held-out examples was right.
@@ -76,8 +83,16 @@ def _none(of: str) -> Column:
     return F.array().cast(f"array<{of}>")
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once a row however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _matches(text: Column, pattern: str, kind: str) -> Column:
-    """All matches of `pattern` from left to right: kind's number, start, end (code points, end exclusive) and the text."""
+    """All matches of `pattern` from left to right: kind's number, start, end (code points, end exclusive) and the text.
+
+    Each step copies the spans before it, so they are gathered in blocks, and a text with many matches takes no square of their number.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("found"))
 
@@ -87,23 +102,37 @@ def _matches(text: Column, pattern: str, kind: str) -> Column:
         span = F.struct(F.lit(KINDS.index(kind)).alias("kind"), begin.alias("start"), end.alias("end"), pair["found"].alias("found"))
         return F.struct(end.alias("at"), F.when(pair["found"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span))).alias("spans"))
 
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), _none(SPAN).alias("spans")), step, lambda state: state["spans"])
+    def add_block(state: Column, block: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), _none(SPAN).alias("spans"))
+        return F.aggregate(block, start, step, lambda s: F.struct(s["at"].alias("at"), F.concat(state["blocks"], F.array(s["spans"])).alias("blocks")))
+
+    blocks = _bound(pairs, lambda p: F.transform(F.sequence(F.lit(1), F.greatest(F.size(p), F.lit(1)), F.lit(BLOCK)), lambda i: F.slice(p, i, F.lit(BLOCK))))
+    return F.aggregate(blocks, F.struct(F.lit(0).alias("at"), _none(f"array<{SPAN}>").alias("blocks")), add_block, lambda state: F.flatten(state["blocks"]))
 
 
 def _strict_matches(text: Column, kind: str) -> Column:
     return F.filter(_matches(text, SEARCHED[kind], kind), lambda s: _is_valid(kind, s["found"]))
 
 
-def _around(text: Column, span: Column) -> tuple[Column, Column]:
+def _pieces(text: Column) -> Column:
+    """`text` cut into pieces of BLOCK characters, since finding a place in a long text means reading all before it."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+
+def _around(pieces: Column, span: Column) -> tuple[Column, Column]:
+    def part(begin: Column, length: Column) -> Column:
+        piece = F.floor(begin / BLOCK).cast("int")
+        return F.substring(F.array_join(F.slice(pieces, piece + 1, F.lit(2)), ""), begin - piece * BLOCK + 1, length)
+
     begin = F.greatest(span["start"] - AROUND, F.lit(0))
-    return F.substring(text, begin + 1, span["start"] - begin), F.substring(text, span["end"] + 1, F.lit(AROUND))
+    return part(begin, span["start"] - begin), part(span["end"], F.lit(AROUND))
 
 
-def _features(text: Column, span: Column) -> list[Column]:
+def _features(pieces: Column, span: Column) -> list[Column]:
     """What the trees see of a proposal, in the order of FEATURES."""
     found = span["found"]
     digits, luhn = F.length(F.regexp_replace(found, "[^0-9]", "")), F.coalesce(_passes_luhn(found), F.lit(False))
-    before, after = _around(text, span)
+    before, after = _around(pieces, span)
     parts = F.filter(F.split(found, "[^0-9]+"), lambda part: part != "")
     values = [
         span["kind"], F.length(found), digits, F.length(F.regexp_replace(found, "[A-Za-z0-9]", "")), luhn.cast("int"), found.startswith("+").cast("int"),
@@ -119,10 +148,10 @@ def candidates(docs: DataFrame) -> DataFrame:
     text = F.coalesce(docs["text"], F.lit(""))
     base = [F.when(text.rlike(MARKS[k]), _strict_matches(text, k)).otherwise(_none(SPAN)) for k in KINDS]
     loose = F.concat(*[_matches(text, PROPOSED[k], k) for k in KINDS])
-    described = F.transform(loose, lambda s: F.struct(s.alias("span"), F.struct(*_features(text, s)).alias("features")))
+    described = _bound(_pieces(text), lambda pieces: F.transform(loose, lambda s: F.struct(s.alias("span"), F.struct(*_features(pieces, s)).alias("features"))))
     kind = f"struct<span:{SPAN},features:struct<{','.join(f'{f}:double' for f in FEATURES)}>>"
     found = docs.select("doc_id", text.alias("text"), F.concat(*base).alias("base"), F.when(text.rlike(PROPOSED_MARK), described).otherwise(_none(kind)).alias("proposed"))
-    around = F.transform("base", lambda s: F.struct(*(c.alias(n) for c, n in zip(_around(F.col("text"), s), ("before", "after"), strict=True))))
+    around = _bound(_pieces(F.col("text")), lambda pieces: F.transform("base", lambda s: F.struct(*(c.alias(n) for c, n in zip(_around(pieces, s), ("before", "after"), strict=True)))))
     return found.select("doc_id", "base", "proposed", around.alias("around"))
 
 
