@@ -197,6 +197,13 @@ def test_personal_data_in_long_texts(spark):
     assert got[3].before == [texts[3][max(0, s - personal_data.AROUND) : s] for s in got[3].start]
 
 
+def test_personal_data_is_learned_from_every_match(spark):
+    """Invented addresses."""
+    docs = spark.range(1500).selectExpr("id AS doc_id", "concat('write to user', id, '@example.org') AS text")
+    examples = personal_data._examples(personal_data.candidates(docs))
+    assert examples.select("doc_id.draw").distinct().count() == 1500
+
+
 def test_quality_counts(docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], tokeniser_quality.VOCABULARY)
     text = dict((r[0], r[1]) for r in corpus())

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.store import checkpoint_table
@@ -54,10 +54,13 @@ FEATURES = ("kind", "length", "digits", "separators", "luhn", "plus", "at", "dot
 AROUND = 24
 #: Matches, and characters, that are handled together in a long text.
 BLOCK = 256
-#: Strict matches of each kind that examples are made from.
-TRAINING_SPANS, TREES, DEPTH = 1_000, 10, 4
+TREES, DEPTH = 10, 4
 #: An added span's score is one at which this share of held-out examples was right.
 PRECISION = 0.995
+#: Scores are compared in steps of this size, so that there are few of them however many examples there are.
+SCORE_STEP = 0.001
+#: Strict matches whose examples one task describes.
+TASK_MATCHES = 2_000
 
 
 def _passes_luhn(text: Column) -> Column:
@@ -165,16 +168,18 @@ class SpanModel:
 
     trees: list
     weights: list[float]
-    least: dict[int, float]
+    least: dict[int, int]
 
     def score(self, features: Column) -> Column:
+        """The trees' score in whole steps of SCORE_STEP."""
+
         def walk(node) -> Column:
             if isinstance(node, float):
                 return F.lit(node)
             feature, threshold, left, right = node
             return F.when(features[FEATURES[feature]] <= threshold, walk(left)).otherwise(walk(right))
 
-        return sum((walk(t) * w for t, w in zip(self.trees, self.weights, strict=True)), F.lit(0.0))
+        return F.floor(sum((walk(t) * w for t, w in zip(self.trees, self.weights, strict=True)), F.lit(0.0)) / SCORE_STEP)
 
     def accepts(self, proposal: Column) -> Column:
         kind, score = proposal["span"]["kind"], self.score(proposal["features"])
@@ -187,13 +192,10 @@ def _tree(node) -> float | tuple:
     return node.split().featureIndex(), float(node.split().threshold()), _tree(node.leftChild()), _tree(node.rightChild())
 
 
-def _examples(found: DataFrame, most_spans: int) -> DataFrame:
-    """Short texts made from strict matches: text, and as doc_id the kind, start, end, whether it is personal data, and a draw."""
+def _examples(found: DataFrame) -> DataFrame:
+    """Short texts made from every strict match: text, and as doc_id the kind, start, end, whether it is personal data, and a draw."""
     spans = found.select(F.explode(F.arrays_zip("base", "around")).alias("s")).select("s.base.kind", "s.base.found", "s.around.before", "s.around.after")
     spans = spans.withColumn("draw", F.xxhash64("found"))
-    sample = spans.filter("kind = 0").orderBy("draw").limit(most_spans)
-    for kind in range(1, len(KINDS)):
-        sample = sample.unionByName(spans.filter(F.col("kind") == kind).orderBy("draw").limit(most_spans))
     whole, digits = F.col("found"), F.regexp_replace("found", "[^0-9]", "")
     name, host = F.substring_index(whole, "@", 1), F.substring_index(whole, "@", -1)
     grouped = [F.regexp_replace(digits, "([0-9]{4})(?=[0-9])", f"$1{mark}") for mark in "./_"]
@@ -213,34 +215,33 @@ def _examples(found: DataFrame, most_spans: int) -> DataFrame:
         made = F.when(F.col("kind") == KINDS.index(kind), F.array(*right, *([prose] if kind == "email" else other))).otherwise(made)
     start = F.length("m.before")
     about = F.struct("kind", start.alias("start"), (start + F.length("m.form")).alias("end"), "m.personal", "draw")
-    return sample.select("kind", "draw", F.explode(made).alias("m")).select(about.alias("doc_id"), F.concat("m.before", "m.form", "m.after").alias("text"))
+    return spans.select("kind", "draw", F.explode(made).alias("m")).select(about.alias("doc_id"), F.concat("m.before", "m.form", "m.after").alias("text"))
 
 
-def fit_spans(found: DataFrame, most_spans: int = TRAINING_SPANS) -> SpanModel:
-    """Learn to tell looser forms of personal data from other numbers, by at most `most_spans` strict matches of each kind.
+def fit_spans(found: DataFrame) -> SpanModel:
+    """Learn to tell looser forms of personal data from other numbers, by all strict matches.
 
     The examples of a quarter of the matches are held out; a kind's threshold is
-    the lowest score from which on at least PRECISION of them are right.
+    the lowest score from which on at least PRECISION of them are right. Examples
+    that look the same to the trees are one row with their number as its weight.
     """
     spark = found.sparkSession
-    made = checkpoint_table(spark, candidates(checkpoint_table(spark, _examples(found, most_spans).repartition("doc_id")))).select("doc_id", "base", F.explode("proposed").alias("p"))
+    matches = found.agg(F.sum(F.size("base"))).first()[0] or 0
+    made = candidates(_examples(found).repartition(1 + matches // TASK_MATCHES)).select("doc_id", "base", F.explode("proposed").alias("p"))
     same = (F.col("p.span.kind") == F.col("doc_id.kind")) & (F.col("p.span.start") == F.col("doc_id.start")) & (F.col("p.span.end") == F.col("doc_id.end"))
     made = made.filter(_overlaps(F.col("p.span"), F.array("doc_id")) & ~_overlaps(F.col("p.span"), F.col("base")))
-    sample = checkpoint_table(spark, made.select((same & F.col("doc_id.personal")).cast("double").alias("label"), F.col("p.features").alias("features"), F.col("doc_id.draw").alias("draw")))
-    split = sample.select("label", "features", *[F.col(f"features.{f}").alias(f) for f in FEATURES], (F.pmod("draw", F.lit(4)) == 0).alias("checked"))
-    learn = VectorAssembler(inputCols=list(FEATURES), outputCol="vector").transform(split.filter(~F.col("checked")))
+    seen = made.select((same & F.col("doc_id.personal")).cast("double").alias("label"), "p.features.*", (F.pmod("doc_id.draw", F.lit(4)) == 0).alias("checked"))
+    seen = checkpoint_table(spark, seen.groupBy("checked", "label", *FEATURES).agg(F.count(F.lit(1)).cast("double").alias("weight")))
+    learn = VectorAssembler(inputCols=list(FEATURES), outputCol="vector").transform(seen.filter(~F.col("checked")))
     if learn.select("label").distinct().count() < 2:
         return SpanModel([], [], {})
-    fitted = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=1).fit(learn.select("vector", "label"))
+    fitted = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="weight", maxIter=TREES, maxDepth=DEPTH, seed=1).fit(learn.select("vector", "label", "weight"))
     model = SpanModel([_tree(t._call_java("rootNode")) for t in fitted.trees], [float(w) for w in fitted.treeWeights], {})
-    checked = split.filter("checked").select("kind", model.score(F.col("features")).alias("score"), "label").orderBy(F.desc("score")).collect()
-    for kind in range(len(KINDS)):
-        right, seen = 0.0, 0
-        rows = [r for r in checked if r["kind"] == kind]
-        for i, row in enumerate(rows):
-            right, seen = right + row["label"], seen + 1
-            if right / seen >= PRECISION and (i + 1 == len(rows) or rows[i + 1]["score"] < row["score"]):
-                model.least[kind] = row["score"]
+    step = model.score(F.struct(*FEATURES)).alias("step")
+    steps = seen.filter("checked").groupBy("kind", step).agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all"))
+    from_here = Window.partitionBy("kind").orderBy(F.desc("step"))
+    precise = steps.select("kind", "step", (F.sum("right").over(from_here) / F.sum("all").over(from_here)).alias("precision")).filter(F.col("precision") >= PRECISION)
+    model.least = {int(r["kind"]): r["step"] for r in precise.groupBy("kind").agg(F.min("step").alias("step")).collect()}
     return model
 
 
