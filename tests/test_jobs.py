@@ -102,8 +102,9 @@ def test_every_job_runs_on_odd_tables(spark, odd):
         assert isinstance(pdf, pd.DataFrame), name
 
 
-def test_stream_over_several_batches_in_arrival_order(spark, sf001, tmp_path):
+def test_stream_over_several_batches_in_arrival_order(spark, sf001, tmp_path, monkeypatch):
     """Samples arrive as four files in received_at order: replays and late samples span micro-batches."""
+    monkeypatch.setattr(feed, "BATCH_SIZE", 1)  # a file each
     src = str(tmp_path / "feed")
     smp = T.samples(spark, sf001)
     smp.repartitionByRange(4, "received_at").sortWithinPartitions("received_at").write.parquet(f"{src}/numerics_samples.parquet")
@@ -115,6 +116,22 @@ def test_stream_over_several_batches_in_arrival_order(spark, sf001, tmp_path):
     assert_frames_match(hourly, jobs.hourly_vitals(spark, sf001).toPandas())
 
 
+def test_stream_builds_a_week_once_for_all_waiting_batches(spark, sf0001, tmp_path, monkeypatch):
+    src, out, built = str(tmp_path / "feed"), str(tmp_path / "out"), []
+    path, samples = f"{src}/numerics_samples.parquet", T.samples(spark, sf0001)
+    stream = feed.VitalsStream(spark, T.records(spark, sf0001), T.support_labels(spark, sf0001), out)
+    record_rows = feed.V.record_rows
+    monkeypatch.setattr(feed.V, "record_rows", lambda *a: built.append(1) or record_rows(*a))
+    # Every file has samples of every record.
+    for rest in (0, 1):
+        samples.where(F.col("sample_idx") % 2 == rest).repartition(3).write.mode("append").parquet(path)
+        feed.start(feed.sample_stream(spark, src, 1), stream, out).awaitTermination()
+        got = stream.vitals().toPandas()
+        stream.hourly()
+        assert len(built) == rest + 1
+    assert_frames_match(got, jobs.vitals_of(spark, sf0001).toPandas())
+
+
 def test_record_overlap_accounts_for_duplicate_gate(spark, sf001):
     overlap = jobs.record_overlap_report(spark, sf001).agg(F.sum("overlapping_rows")).collect()[0][0] or 0
     assert overlap == jobs.gate_duplicates(spark, sf001).collect()[0].duplicate_rows

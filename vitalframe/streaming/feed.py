@@ -1,15 +1,16 @@
 """The monitor feed read as a stream.
 
 `numerics_samples` is consumed with Structured Streaming (file source,
-checkpointed beside the tables that the stream maintains). Each micro-batch is
-handled by `foreachBatch` with idempotent writes only, so a batch replayed after
-a restart changes nothing:
+checkpointed beside the tables that the stream maintains), in two steps:
 
-1. the batch's rows go to a sample store, partitioned by the week in which their
-   record began and by batch;
-2. of the weeks that the batch touches, the records are built anew from the
-   store. Monitoring lasts days, so these are the last weeks and those of late
-   samples, however long the feed's history is.
+1. each micro-batch goes to a sample store, partitioned by the week in which its
+   records began and by batch. The write is idempotent, so a batch replayed after
+   a restart changes nothing;
+2. before the vitals are read, the records of the weeks that have new samples are
+   built anew from the store. Monitoring lasts days, so these are the last weeks
+   and those of late samples, however long the feed's history is. A week is built
+   once for all batches since the last reading, so a feed that touches every week
+   with every batch costs no more than its samples.
 
 What rows take from other records of their subject, the readings before them and
 the class of support, is not stored with them. It comes from a table with one row
@@ -23,7 +24,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..operators import star as S
 from ..operators import vitals as V
@@ -36,6 +37,8 @@ SAMPLE_COLUMNS = ("record_id", "sample_idx", "subject_id", "sample_values", "rec
 #: Records without a start time are dealt into this many parts; samples without a header wait in a part of their own.
 UNDATED_PARTS = 16
 NO_HEADER = "no-header"
+#: A micro-batch has a fixed cost, so it takes as many waiting files as have this number of bytes together.
+BATCH_SIZE = 1 << 30
 
 
 def _tag(data_dir: str) -> str:
@@ -47,11 +50,12 @@ def _checkpoint_location(out: str) -> str:
     return f"{out}/_stream_checkpoint"
 
 
-def sample_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """The sample table as a file stream: a folder of part files, or the single table file."""
+def sample_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The sample table as a file stream, oldest files first: a folder of part files, or the single table file."""
     path = T.table_path(data_dir, "numerics_samples")
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    reader = reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader.option("maxBytesPerTrigger", BATCH_SIZE)
     if _is_dir(spark, path):
         stream = reader.parquet(path)
     else:
@@ -74,12 +78,17 @@ def part_of(records: DataFrame) -> DataFrame:
 
 
 class VitalsStream:
-    """The vitals, and the hourly rollup, kept current from a stream of samples; call it with each micro-batch."""
+    """The vitals, and the hourly rollup, kept current from a stream of samples; call it with each micro-batch.
+
+    Reading brings the saved tables up to date first, so there is one reader at a time.
+    """
 
     def __init__(self, spark: SparkSession, records: DataFrame, labels: DataFrame, out: str, t: Thresholds = DEFAULT):
         self.spark, self.records, self.labels, self.out, self.t = spark, records, labels, out, t
-        empty = V.with_rolling_spo2(V.record_rows(_no_samples(spark), records, t), t)
-        self.schemas = {"rows": empty.schema, "edges": V.record_edges(empty.drop("_rolled"), t).schema, "hours": S.record_hours(V.respiratory_flags(empty, t)).schema}
+        none = _no_samples(spark)
+        empty = V.with_rolling_spo2(V.record_rows(none, records, t), t)
+        numbered = StructType([StructField("batch_id", LongType())])
+        self.schemas = {"samples": StructType([*none.schema, *numbered]), "built": numbered, "rows": empty.schema, "edges": V.record_edges(empty.drop("_rolled"), t).schema, "hours": S.record_hours(V.respiratory_flags(empty, t)).schema}
 
     def _replace(self, table: str, rows: DataFrame, *keys: str) -> None:
         writer = rows.hint("rebalance", "_part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -92,26 +101,33 @@ class VitalsStream:
         return self.spark.read.schema(schema).parquet(path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        parts = part_of(self.records)
-        keyed = batch.join(parts, "record_id", "left").withColumn("_part", F.coalesce("_part", F.lit(NO_HEADER)))
+        keyed = batch.join(part_of(self.records), "record_id", "left").withColumn("_part", F.coalesce("_part", F.lit(NO_HEADER)))
         self._replace("samples", keyed.withColumn("batch_id", F.lit(batch_id)), "batch_id")
-        # One name per week of the feed at most.
-        touched = [r["_part"] for r in keyed.where(F.col("_part") != NO_HEADER).select("_part").distinct().collect()]
-        if not touched:
+
+    def settle(self) -> None:
+        """Build the records anew of every part that has samples of later batches than it was built from."""
+        store, parts = self._saved("samples").where(F.col("_part") != NO_HEADER), part_of(self.records)
+        latest = store.groupBy("_part").agg(F.max("batch_id").alias("batch_id"))
+        # One row per week of the feed at most.
+        behind = latest.join(self._saved("built"), ["_part", "batch_id"], "left_anti").collect()
+        if not behind:
             return
-        store = self.spark.read.schema(keyed.schema).parquet(f"{self.out}/samples").where(F.col("_part").isin(touched))
-        rows = V.with_rolling_spo2(V.record_rows(store.drop("_part"), self.records, self.t), self.t)
+        touched = F.col("_part").isin([r["_part"] for r in behind])
+        rows = V.with_rolling_spo2(V.record_rows(store.where(touched).drop("_part", "batch_id"), self.records, self.t), self.t)
         self._replace("rows", rows.join(parts, "record_id"))
-        rebuilt = self._saved("rows").where(F.col("_part").isin(touched)).drop("_part")
+        rebuilt = self._saved("rows").where(touched).drop("_part")
         self._replace("edges", V.record_edges(rebuilt.drop("_rolled"), self.t).join(parts, "record_id"))
         self._replace("hours", S.record_hours(V.respiratory_flags(rebuilt, self.t)).join(parts, "record_id"))
+        self._replace("built", self.spark.createDataFrame(behind, "_part string, batch_id long"))
 
     def vitals(self) -> DataFrame:
         """The vitals of all samples consumed so far, as the batch build gives them."""
+        self.settle()
         return V.complete_vitals(self._saved("rows"), V.record_context(self._saved("edges"), self.labels, self.t), self.t)
 
     def hourly(self) -> DataFrame:
         """The hourly rollup of all samples consumed so far."""
+        self.settle()
         return S.merged_hours(self._saved("hours"))
 
 
