@@ -24,6 +24,14 @@ def test_csv_files_round_trip_whatever_the_texts(spark, tmp_path):
     assert sorted(r.line.strip() for r in found) == ["8", '9,"a",b'] and all(r.file.endswith("cut.csv") for r in found)
 
 
+def test_a_large_table_is_saved_as_several_csv_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(saved_files, "ROWS_PER_FILE", 30)
+    df, path = spark.range(100).coalesce(1), str(tmp_path / "csv")
+    saved_files.write_csv(df, path)
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 4
+    assert sorted(r.id for r in saved_files.read_csv(spark, path, df.schema)[0].collect()) == list(range(100))
+
+
 def test_readers_see_whole_versions_only(spark, tmp_path):
     path = str(tmp_path / "table")
     assert store.current_version(spark, path) is None

@@ -13,11 +13,13 @@ DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n",
 #: What an empty field reads as before it becomes NULL; not a text that a file could hold.
 MISSING = "\x00"
 LINE = "_line"
+#: A file is read back by one task, so it never holds more rows than this.
+ROWS_PER_FILE = 500_000
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Save `df` as CSV files with a header line each, in the order of its columns; earlier files stay."""
-    df.write.mode("append").options(**DIALECT, emptyValue='""').csv(path)
+    df.write.mode("append").options(**DIALECT, emptyValue='""', maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def _headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
