@@ -57,17 +57,22 @@ def text_encoder(path: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-    whole, by_word = Tokenizer.from_file(path), Tokenizer.from_file(path)
-    by_word.normalizer = normalizers.Sequence([])
-    by_word.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-    vocabulary = whole.get_vocab()
+    tokenizer = Tokenizer.from_file(path)
+    # Loaded once for both ways of cutting, since every worker holds it.
+    whole = tokenizer.normalizer, tokenizer.pre_tokenizer
+    by_word = normalizers.Sequence([]), pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    vocabulary = tokenizer.get_vocab()
     ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
     ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
+    def encode_all(texts: list[str], rules: tuple) -> list:
+        tokenizer.normalizer, tokenizer.pre_tokenizer = rules
+        return tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
     def encode_parts(new: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         new = new.to_pylist()
         joined = [" ".join(new[i : i + 500]) for i in range(0, len(new), 500)]
-        ids = np.concatenate([np.array(e.ids, np.int64) for e in by_word.encode_batch_fast(joined, add_special_tokens=False)])
+        ids = np.concatenate([np.array(e.ids, np.int64) for e in encode_all(joined, by_word)])
         return ids, np.diff(np.flatnonzero(ends_word[ids]), prepend=-1)
 
     parts = words.PieceCache(encode_parts, most_words=1_000_000)
@@ -87,7 +92,7 @@ def text_encoder(path: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray
         if not len(others):
             return flat, counts
         each = np.split(flat, counts[1:-1])
-        for i, e in zip(others, whole.encode_batch_fast(texts.take(pa.array(others)).to_pylist(), add_special_tokens=False), strict=True):
+        for i, e in zip(others, encode_all(texts.take(pa.array(others)).to_pylist(), whole), strict=True):
             each[i] = np.array(e.ids, np.int32)
         return np.concatenate(each), np.concatenate([[0], np.cumsum([len(e) for e in each])])
 
