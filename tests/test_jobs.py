@@ -132,6 +132,24 @@ def test_stream_builds_a_week_once_for_all_waiting_batches(spark, sf0001, tmp_pa
     assert_frames_match(got, jobs.vitals_of(spark, sf0001).toPandas())
 
 
+def test_stream_over_centuries_keeps_few_folders(spark, sf0001, tmp_path):
+    """Made-up start times, nine weeks apart; samples of a record come in both files."""
+    src, out = str(tmp_path / "feed"), tmp_path / "out"
+    records = T.records(spark, sf0001).crossJoin(spark.range(100).withColumnRenamed("id", "copy"))
+    records = records.withColumn("base_time", F.expr("TIMESTAMP_NTZ'1950-01-01 00:00:00' + make_dt_interval(63 * (copy + 100 * (record_id % 9)))"))
+    records = records.withColumn("record_id", F.col("record_id") * 100 + F.col("copy")).drop("copy").localCheckpoint()
+    samples = T.samples(spark, sf0001).where("sample_idx < 4").crossJoin(spark.range(100).withColumnRenamed("id", "copy"))
+    samples = samples.withColumn("record_id", F.col("record_id") * 100 + F.col("copy")).drop("copy").localCheckpoint()
+    labels = T.support_labels(spark, sf0001)
+    stream = feed.VitalsStream(spark, records, labels, str(out))
+    for rest in (0, 1):
+        samples.where(F.col("sample_idx") % 2 == rest).write.mode("append").parquet(f"{src}/numerics_samples.parquet")
+        feed.start(feed.sample_stream(spark, src), stream, str(out)).awaitTermination()
+        got = stream.vitals().select("record_id", "minutes", "spo2", "ventilation_type").toPandas()
+    assert len(list((out / "rows").glob("_part=*"))) <= feed.WEEK_PARTS < records.select("base_time").distinct().count()
+    assert_frames_match(got, jobs.V.build_vitals(samples, records, labels).select("record_id", "minutes", "spo2", "ventilation_type").toPandas())
+
+
 def test_record_overlap_accounts_for_duplicate_gate(spark, sf001):
     overlap = jobs.record_overlap_report(spark, sf001).agg(F.sum("overlapping_rows")).collect()[0][0] or 0
     assert overlap == jobs.gate_duplicates(spark, sf001).collect()[0].duplicate_rows

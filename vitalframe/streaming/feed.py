@@ -5,10 +5,11 @@ checkpointed beside the tables that the stream maintains), in two steps:
 
 1. each micro-batch goes to a sample store, partitioned by the week in which its
    records began and by batch. The write is idempotent, so a batch replayed after
-   a restart changes nothing;
+   a restart changes nothing. Every part is a folder of each table, so weeks that
+   lie WEEK_PARTS apart share one: a long history makes parts larger, not more;
 2. before the vitals are read, the records of the weeks that have new samples are
    built anew from the store. Monitoring lasts days, so these are the last weeks
-   and those of late samples, however long the feed's history is. A week is built
+   and those of late samples, not the whole of the feed's history. A week is built
    once for all batches since the last reading, so a feed that touches every week
    with every batch costs no more than its samples.
 
@@ -34,6 +35,8 @@ from ..sources import tables as T
 from ..sources.store import path_exists
 
 SAMPLE_COLUMNS = ("record_id", "sample_idx", "subject_id", "sample_values", "received_at")
+#: Weeks are dealt into this many parts, so each of the last five years has parts of its own.
+WEEK_PARTS = 260
 #: Records without a start time are dealt into this many parts; samples without a header wait in a part of their own.
 UNDATED_PARTS = 16
 NO_HEADER = "no-header"
@@ -72,7 +75,8 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 def part_of(records: DataFrame) -> DataFrame:
     """record_id and _part, the group of records that are rebuilt together."""
-    week = F.date_format(F.date_trunc("week", "base_time"), "yyyy-MM-dd")
+    monday = F.to_date(F.date_trunc("week", "base_time"))
+    week = F.concat(F.lit("week-"), F.pmod(F.floor(F.datediff(monday, F.lit("1970-01-05")) / 7), F.lit(WEEK_PARTS)).cast("string"))
     undated = F.concat(F.lit("undated-"), F.pmod(F.xxhash64("record_id"), F.lit(UNDATED_PARTS)).cast("string"))
     return records.select("record_id", F.coalesce(week, undated).alias("_part"))
 
@@ -108,7 +112,7 @@ class VitalsStream:
         """Build the records anew of every part that has samples of later batches than it was built from."""
         store, parts = self._saved("samples").where(F.col("_part") != NO_HEADER), part_of(self.records)
         latest = store.groupBy("_part").agg(F.max("batch_id").alias("batch_id"))
-        # One row per week of the feed at most.
+        # One row per part at most.
         behind = latest.join(self._saved("built"), ["_part", "batch_id"], "left_anti").collect()
         if not behind:
             return
@@ -142,7 +146,8 @@ def start(stream: DataFrame, handler, out: str, **trigger) -> StreamingQuery:
 
 
 def _consumed(spark: SparkSession, data_dir: str, job: str) -> VitalsStream:
-    out = f"{output_root(spark)}/{job}/{_tag(data_dir)}"
+    # Tables in other parts can't be gone on with.
+    out = f"{output_root(spark)}/{job}/{_tag(data_dir)}-{WEEK_PARTS}"
     handler = VitalsStream(spark, T.records(spark, data_dir), T.support_labels(spark, data_dir), out)
     start(sample_stream(spark, data_dir), handler, out).awaitTermination()
     return handler
