@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_frames_match
 from vitalframe.operators import quality as Q
+from vitalframe.operators import windows
 from vitalframe.plans import export as EXP
 from vitalframe.plans import jobs
 from vitalframe.session import output_root
@@ -132,6 +133,18 @@ def test_stream_builds_a_week_once_for_all_waiting_batches(spark, sf0001, tmp_pa
     assert_frames_match(got, jobs.vitals_of(spark, sf0001).toPandas())
 
 
+def test_stream_tasks_hold_a_bounded_number_of_rows(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(windows, "TASK_ROWS", 500)
+    src, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    T.samples(spark, sf0001).write.parquet(f"{src}/numerics_samples.parquet")
+    stream = feed.VitalsStream(spark, T.records(spark, sf0001), T.support_labels(spark, sf0001), out)
+    held, rolling = [], feed.V.with_rolling_spo2
+    monkeypatch.setattr(feed.V, "with_rolling_spo2", lambda *a: held.append(rolling(*a).rdd.getNumPartitions()) or rolling(*a))
+    feed.start(feed.sample_stream(spark, src), stream, out).awaitTermination()
+    assert_frames_match(stream.vitals().toPandas(), jobs.vitals_of(spark, sf0001).toPandas())
+    assert held[0] >= T.samples(spark, sf0001).count() // 500 > 8
+
+
 def test_stream_over_centuries_keeps_few_folders(spark, sf0001, tmp_path):
     """Made-up start times, nine weeks apart; samples of a record come in both files."""
     src, out = str(tmp_path / "feed"), tmp_path / "out"

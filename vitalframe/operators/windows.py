@@ -9,10 +9,27 @@ shuffle key is `(group, block)` and no task holds more than one block.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_ROWS = 8192
+#: Sorting a million vitals rows takes a task some 120 MB.
+TASK_ROWS = 1_000_000
+
+
+def tasks_for(spark: SparkSession, rows: int) -> list[int]:
+    """The number of partitions to ask for so that a task takes TASK_ROWS of `rows` rows; none if the session's own number is enough."""
+    tasks = -(-rows // TASK_ROWS)
+    return [tasks] if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else []
+
+
+def dealt_by_size(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """`df`, which has `rows` rows, dealt by `keys` so that windows and joins on them hold about TASK_ROWS rows a task.
+
+    Spark joins small partitions of a window, but can't split large ones.
+    """
+    tasks = tasks_for(df.sparkSession, rows)
+    return df.repartition(*tasks, *keys) if tasks else df
 
 
 def trailing_window_blocks(

@@ -29,6 +29,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..operators import star as S
 from ..operators import vitals as V
+from ..operators.windows import dealt_by_size
 from ..params import DEFAULT, Thresholds
 from ..session import output_root
 from ..sources import tables as T
@@ -111,23 +112,26 @@ class VitalsStream:
     def settle(self) -> None:
         """Build the records anew of every part that has samples of later batches than it was built from."""
         store, parts = self._saved("samples").where(F.col("_part") != NO_HEADER), part_of(self.records)
-        latest = store.groupBy("_part").agg(F.max("batch_id").alias("batch_id"))
+        latest = store.groupBy("_part").agg(F.max("batch_id").alias("batch_id"), F.count("*").alias("n"))
         # One row per part at most.
         behind = latest.join(self._saved("built"), ["_part", "batch_id"], "left_anti").collect()
         if not behind:
             return
         touched = F.col("_part").isin([r["_part"] for r in behind])
-        rows = V.with_rolling_spo2(V.record_rows(store.where(touched).drop("_part", "batch_id"), self.records, self.t), self.t)
+        n = sum(r["n"] for r in behind)
+        samples = dealt_by_size(store.where(touched).drop("_part", "batch_id"), n, "record_id")
+        rows = V.with_rolling_spo2(V.record_rows(samples, self.records, self.t), self.t)
         self._replace("rows", rows.join(parts, "record_id"))
         rebuilt = self._saved("rows").where(touched).drop("_part")
-        self._replace("edges", V.record_edges(rebuilt.drop("_rolled"), self.t).join(parts, "record_id"))
+        self._replace("edges", V.record_edges(dealt_by_size(rebuilt.drop("_rolled"), n, "record_id"), self.t).join(parts, "record_id"))
         self._replace("hours", S.record_hours(V.respiratory_flags(rebuilt, self.t)).join(parts, "record_id"))
-        self._replace("built", self.spark.createDataFrame(behind, "_part string, batch_id long"))
+        self._replace("built", self.spark.createDataFrame([(r["_part"], r["batch_id"]) for r in behind], "_part string, batch_id long"))
 
     def vitals(self) -> DataFrame:
         """The vitals of all samples consumed so far, as the batch build gives them."""
         self.settle()
-        return V.complete_vitals(self._saved("rows"), V.record_context(self._saved("edges"), self.labels, self.t), self.t)
+        rows = self._saved("rows")
+        return V.complete_vitals(dealt_by_size(rows, rows.count(), "record_id"), V.record_context(self._saved("edges"), self.labels, self.t), self.t)
 
     def hourly(self) -> DataFrame:
         """The hourly rollup of all samples consumed so far."""
