@@ -239,6 +239,17 @@ def test_documents_are_held_against_their_own_language(spark):
     assert kept[0] > 0.97 and kept[1] > 0.95 and kept[2] == kept[3] == 1 and kept[4] == 0
 
 
+def test_repeated_strings_are_found_in_any_block():
+    """Made-up texts of few letters, so that strings repeat, overlap and end together."""
+    draw = random.Random(7)
+    for _ in range(300):
+        length = draw.randint(1, 6)
+        texts = [bytes(draw.choices(b"ab\x00\xff", k=draw.randint(0, 40))) for _ in range(draw.randint(1, 5))]
+        strings = [[t[i : i + length] if i + length <= len(t) else None for i in range(len(t))] for t in texts]
+        count = collections.Counter(s for row in strings for s in row)
+        assert [x.tolist() for x in repeated_passages.repeated_starts(texts, length)] == [[s is not None and count[s] > 1 for s in row] for row in strings]
+
+
 def test_repeated_passages_are_removed_byte_for_byte(docs, none):
     length, texts = 60, [(r[1] or "").encode() for r in corpus()]
     seen = collections.Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
